@@ -67,10 +67,14 @@ def monthly_measures(
     return out.select(*cols)
 
 
-def ledger_calendar(ledger: DataFrame, gap_free: bool = False) -> DataFrame:
+def ledger_calendar(ledger: DataFrame, gap_free: bool = False, date_column: str = "date") -> DataFrame:
     """Calendar months of the panel: every month with a ledger row on any account,
-    or, with ``gap_free``, every month from the first to the last such month."""
-    months = ledger.select(month_start(F.col("date")).alias("month")).distinct()
+    or, with ``gap_free``, every month from the first to the last such month.
+
+    ``ledger`` may also be the monthly measures (``date_column="month"``),
+    which lets the calendar reuse the measures' aggregation.
+    """
+    months = ledger.select(month_start(F.col(date_column)).alias("month")).distinct()
     if not gap_free:
         return months
     return months.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).select(
