@@ -184,30 +184,6 @@ LEFT JOIN lo ON a.account_id = lo.account_id
 LEFT JOIN ca ON o.disp_id = ca.disp_id
 """
 
-# Bronze ledger with previous balance, as the closing-day test uses it.
-PREVIOUS_BALANCE_SQL = f"""
-SELECT trans_id, account_id, date, type, amount, balance,
-  CAST(round_even(CASE WHEN type = 'debit' THEN balance + amount ELSE balance - amount END, 1)
-       AS DECIMAL(18,1)) AS prev_balance
-FROM ({BRONZE_SQL['trans']})
-"""
-
-TRANSACTION_MODEL_SQL = f"""
-WITH t AS ({BRONZE_SQL['trans']}),
-p AS (SELECT DISTINCT account_id, date,
-        round_even(CASE WHEN type = 'debit' THEN balance + amount ELSE balance - amount END, 1) AS pb
-      FROM t)
-SELECT t.*, CASE WHEN EXISTS (SELECT 1 FROM p WHERE p.account_id = t.account_id
-                              AND p.date = t.date AND p.pb = t.balance) THEN 0 ELSE 1 END AS last_of_day
-FROM t
-"""
-
-DAILY_BALANCE_SET_SQL = f"""
-SELECT account_id, date, list_sort(list_distinct(list(prev_balance))) AS prev_balances,
-  CAST(count(*) AS BIGINT) AS n_rows
-FROM ({PREVIOUS_BALANCE_SQL}) GROUP BY account_id, date
-"""
-
 BUILD_SILVER_LAYER_SQL = f"""
 SELECT 'account_model' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({ACCOUNT_MODEL_SQL})
 UNION ALL
