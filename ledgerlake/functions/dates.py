@@ -48,7 +48,7 @@ def try_parse_compact_date(c: Column) -> Column:
         F.substring(head, 3, 2),
         F.substring(head, 5, 2),
     )
-    return F.when(head.rlike("^[0-9]{6}$"), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(head.rlike("^[0-9]{6}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def month_start(c: Column) -> Column:
