@@ -102,22 +102,48 @@ def account_month_spine(accounts: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def fill_panel(spine: DataFrame, measures: DataFrame) -> DataFrame:
-    """Attach measures to the spine: empty months get zeros and ``false``; the closing
-    balance is carried forward from the account's previous month (null before any)."""
-    joined = spine.select("account_id", "month").join(measures, ["account_id", "month"], "left")
+def account_panel(accounts: DataFrame, measures: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The gap-filled panel: every (account, calendar month) from the account's opening
+    month on, with its measures; empty months get zeros and ``false``, and the closing
+    balance is carried forward from the account's previous panel month (null before any).
+
+    Everything after the monthly aggregation is keyed by ``account_id`` alone:
+    each account's measures are gathered into one map (at most one entry per
+    calendar month, so bounded by :data:`MAX_CALENDAR_MONTHS`), joined to the
+    account's opening month, and expanded over the broadcast calendar.  The
+    panel rows are generated where they are needed and are never shuffled; the
+    forward fill reuses the same partitioning.
+    """
+    opened = opening_months(accounts)
+    value_cols = [c for c in measures.columns if c not in ("account_id", "month")]
+    per_account = measures.groupBy("account_id").agg(
+        F.map_from_entries(
+            F.collect_list(F.struct("month", F.struct(*value_cols).alias("v")))
+        ).alias("_by_month")
+    )
+    months = calendar.agg(F.array_sort(F.collect_list("month")).alias("_calendar"))
+    rows = (
+        opened.join(per_account, "account_id", "left")
+        .crossJoin(F.broadcast(months))
+        .select(
+            "account_id",
+            "_by_month",
+            F.explode(F.filter("_calendar", lambda m: m >= F.col("opening_month"))).alias("month"),
+        )
+        .select("account_id", "month", F.try_element_at("_by_month", F.col("month")).alias("_v"))
+    )
     zero = F.lit(0).cast(MONEY)
     by_account = Window.partitionBy("account_id").orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return joined.select(
+    return rows.select(
         "account_id",
         "month",
-        F.coalesce("total_credits", zero).alias("total_credits"),
-        F.coalesce("total_debits", zero).alias("total_debits"),
-        F.coalesce("net_cash_flow", zero).alias("net_cash_flow"),
-        F.coalesce("transaction_count", F.lit(0).cast("bigint")).alias("transaction_count"),
-        F.last("end_of_month_balance", ignorenulls=True).over(by_account).alias("end_of_month_balance"),
-        F.coalesce("card_withdrawal_count", F.lit(0).cast("bigint")).alias("card_withdrawal_count"),
-        F.coalesce("made_loan_pmt", F.lit(False)).alias("made_loan_pmt"),
+        F.coalesce("_v.total_credits", zero).alias("total_credits"),
+        F.coalesce("_v.total_debits", zero).alias("total_debits"),
+        F.coalesce("_v.net_cash_flow", zero).alias("net_cash_flow"),
+        F.coalesce("_v.transaction_count", F.lit(0).cast("bigint")).alias("transaction_count"),
+        F.last("_v.end_of_month_balance", ignorenulls=True).over(by_account).alias("end_of_month_balance"),
+        F.coalesce("_v.card_withdrawal_count", F.lit(0).cast("bigint")).alias("card_withdrawal_count"),
+        F.coalesce("_v.made_loan_pmt", F.lit(False)).alias("made_loan_pmt"),
     )

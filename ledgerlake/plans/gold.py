@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.buckets import age_bucket
 from ledgerlake.functions.ledger import DEFAULT_DEBIT_TYPES
 from ledgerlake.operators import panel as P
-from ledgerlake.operators.panel import fill_panel, ledger_calendar, monthly_measures
+from ledgerlake.operators.panel import account_panel, ledger_calendar, monthly_measures
 from ledgerlake.operators.quantiles import approx_distinct, approx_median, exact_median
 from ledgerlake.plans.common import bronze_from_source, publish, scratch_lake
 from ledgerlake.plans.silver import (
@@ -62,8 +62,7 @@ def cash_flow_panel(
     """One row per (account, calendar month since opening): flows, counts and the
     carried closing balance.  ``accounts`` has ``account_id`` and opening ``date``."""
     measures = monthly_measures(tm, debit_types, with_closing=True)
-    spine = P.account_month_spine(accounts, ledger_calendar(measures, gap_free, "month"))
-    return fill_panel(spine, measures)
+    return account_panel(accounts, measures, ledger_calendar(measures, gap_free, "month"))
 
 
 def monthly_profile(
