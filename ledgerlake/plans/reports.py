@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_start
+from ledgerlake.operators.cleaning import clean_rows
+from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.operators.panel import opening_months
 from ledgerlake.operators.quality import (
     carried_columns,
@@ -17,7 +19,7 @@ from ledgerlake.operators.quality import (
     rule_failures,
 )
 from ledgerlake.operators.quantiles import exact_median, join_on_groups
-from ledgerlake.plans.bronze import BRONZE_SQL
+from ledgerlake.plans.bronze import BRONZE_SQL, cleaned_rows_sql
 from ledgerlake.plans.common import bronze_from_source, publish, scratch_lake
 from ledgerlake.plans.gold import _stored_profile, account_month_cash_flow
 from ledgerlake.plans.gold_sql import (
@@ -384,3 +386,52 @@ SELECT account_id, min(month) AS first_month, max(month) AS last_month,
   arg_max(end_of_month_balance, month) AS last_balance
 FROM ({ACCOUNT_MONTH_CASH_FLOW_SQL}) GROUP BY account_id
 """
+
+
+def standing_order_commitments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly amounts each account has committed to standing orders, by purpose.
+
+    Uses the current row of every order (its latest delivery), so a corrected
+    amount replaces the old one; orders of unknown accounts are kept.
+    """
+    s = spec("standing_order")
+    orders = latest_per_key(
+        clean_rows(read_source(spark, source_dir, "standing_order"), s, keep_lineage=True),
+        s.key, s.bronze_columns,
+    )
+    return orders.groupBy("account_id", F.col("k_symbol").alias("purpose")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("amount").cast("decimal(18,2)").alias("monthly_amount"),
+    )
+
+
+def overdraft_months(cash_flow: DataFrame) -> DataFrame:
+    """Per account and year: panel months whose carried closing balance is negative."""
+    return cash_flow.groupBy("account_id", F.year("month").alias("year")).agg(
+        F.count(F.lit(1)).alias("months"),
+        F.count_if(F.col("end_of_month_balance") < 0).alias("overdrawn_months"),
+        F.min("end_of_month_balance").alias("lowest_balance"),
+    )
+
+
+def account_overdraft_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many months a year each account closed below zero, and its lowest close."""
+    return overdraft_months(account_month_cash_flow(spark, source_dir))
+
+
+STANDING_ORDER_COMMITMENTS_SQL = f"""
+WITH cur AS (
+  SELECT DISTINCT order_id, account_id, bank_to, account_to, amount, k_symbol FROM (
+    SELECT *, rank() OVER (PARTITION BY order_id ORDER BY landed_at DESC) AS r
+    FROM ({cleaned_rows_sql('standing_order')})) WHERE r = 1)
+SELECT account_id, k_symbol AS purpose, CAST(count(*) AS BIGINT) AS orders,
+  CAST(sum(amount) AS DECIMAL(18,2)) AS monthly_amount
+FROM cur GROUP BY ALL
+"""
+
+ACCOUNT_OVERDRAFT_MONTHS_SQL = f"""
+SELECT account_id, CAST(year(month) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS months,
+  CAST(count(*) FILTER (WHERE end_of_month_balance < 0) AS BIGINT) AS overdrawn_months,
+  min(end_of_month_balance) AS lowest_balance
+FROM ({ACCOUNT_MONTH_CASH_FLOW_SQL}) GROUP BY ALL
+"""
