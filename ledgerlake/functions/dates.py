@@ -34,7 +34,8 @@ def parse_compact_date(c: Column, missing: str = "1900-01-01") -> Column:
     parsed = F.make_date(
         _century_year(_pair(head, 1, True)), _pair(head, 3, True), _pair(head, 5, True)
     )
-    strict = F.when(head.rlike("^[0-9]{6}$"), parsed).otherwise(
+    # Checked explicitly so that the load stops whether or not ANSI mode is on.
+    strict = F.when(head.rlike("^[0-9]{6}$") & parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit("not a YYMMDD date: "), c))
     )
     return F.when(is_missing_text(c), F.lit(missing).cast("date")).otherwise(strict)

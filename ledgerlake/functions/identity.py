@@ -17,7 +17,11 @@ def birth_date(birth_number: Column) -> Column:
     yy = F.substring(birth_number, 1, 2).cast("int")
     mm = F.substring(birth_number, 3, 2).cast("int") % 50
     dd = F.substring(birth_number, 5, 2).cast("int")
-    return F.make_date(yy + 1900, mm, dd)
+    born = F.make_date(yy + 1900, mm, dd)
+    # Checked explicitly so that the load stops whether or not ANSI mode is on.
+    return F.when(born.isNotNull(), born).otherwise(
+        F.raise_error(F.concat(F.lit("birth number gives no date: "), birth_number))
+    )
 
 
 def with_birth_number_decoded(df: DataFrame, column: str = "birth_number") -> DataFrame:

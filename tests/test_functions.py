@@ -77,3 +77,14 @@ def test_column_names(spark):
     assert snake_case_columns(df).columns == ["loan_amt", "a_b_c", "camelcase"]
     df2 = spark.createDataFrame([(1, 2)], "a int, b int")
     assert rename_columns(df2, {"a": "b", "b": "c"}).columns == ["b", "c"]
+
+
+def test_bad_dates_stop_the_load_without_ansi(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            one_column(spark, ["930231"]).select(parse_compact_date(F.col("v"))).collect()
+        with pytest.raises(Exception):
+            one_column(spark, ["705299"]).select(birth_date(F.col("v"))).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
