@@ -33,6 +33,11 @@ from ledgerlake.sources.lake import Lake
 from ledgerlake.specs import DELIVERY, LANDED_AT, spec
 
 BATCH = "batch"
+# Stored streaming rows are also partitioned by the year of this date column, so
+# that a micro-batch only reads back the years it touches (years, not months:
+# a year folder per batch keeps the file count low).
+YEAR = "_year"
+PRUNE_BY = {"trans": "date"}
 
 
 def raw_stream_schema(table: str) -> T.StructType:
@@ -90,12 +95,20 @@ class BronzeAppender:
     def name(self) -> str:
         return self.table
 
+    @property
+    def year_of(self) -> str | None:
+        return PRUNE_BY.get(self.table)
+
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         s = spec(self.table)
         cleaned = clean_rows(batch, s).distinct()
         seen = read_stream_table(batch.sparkSession, self.lake, self.name, before=batch_id)
         if seen is None:
             return cleaned
+        if self.year_of:
+            # At most one value per calendar year, so the list is small.
+            years = [r[0] for r in cleaned.select(F.year(self.year_of)).distinct().collect()]
+            seen = seen.where(F.col(YEAR).isin(years))
         cols = list(s.bronze_columns)
         seen = seen.select(*cols)
         return cleaned.join(seen, null_safe_match(cleaned, seen, cols), "left_anti")
@@ -104,8 +117,13 @@ class BronzeAppender:
         spark = batch.sparkSession
         rows = self.new_rows(batch, batch_id)
         path = f"{stream_table_path(self.lake, self.name)}/{BATCH}={batch_id}"
-        rows.write.mode("overwrite").parquet(path)
+        writer = rows.write.mode("overwrite")
+        if self.year_of:
+            writer = rows.withColumn(YEAR, F.year(self.year_of)).write.mode("overwrite").partitionBy(YEAR)
+        writer.parquet(path)
         stored = spark.read.parquet(path)
+        if self.year_of:
+            stored = stored.drop(YEAR)
         for hook in self.after:
             hook(stored, batch_id)
 

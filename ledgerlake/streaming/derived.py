@@ -24,7 +24,7 @@ from ledgerlake.operators.closing import flag_day_closers
 from ledgerlake.sources import fs
 from ledgerlake.sources.lake import Lake
 from ledgerlake.specs import spec
-from ledgerlake.streaming.deliveries import BATCH, read_stream_table
+from ledgerlake.streaming.deliveries import BATCH, YEAR, read_stream_table
 
 FLOW_COLUMNS = ("total_credits", "total_debits", "transaction_count")
 
@@ -73,6 +73,10 @@ class ClosingFlagRefresher:
         spark = rows.sparkSession
         touched = rows.select("account_id", "date").distinct()
         stored = read_stream_table(spark, self.lake, self.table, before=batch_id + 1)
+        if YEAR in stored.columns:
+            # At most one value per calendar year, so the list is small.
+            years = [r[0] for r in touched.select(F.year("date")).distinct().collect()]
+            stored = stored.where(F.col(YEAR).isin(years))
         cols = list(spec(self.table).bronze_columns)
         day_rows = stored.select(*cols).join(touched, ["account_id", "date"], "left_semi")
         flag_day_closers(day_rows).write.mode("overwrite").parquet(

@@ -25,8 +25,8 @@ from ledgerlake.streaming.deliveries import BronzeAppender, bronze_from_stream,
 from ledgerlake.streaming.derived import ClosingFlagRefresher, MonthlyFlowDeltas
 from ledgerlake.streaming.refresh import DeliveryReplacer, refreshed_bronze
 
-# Files per micro-batch; small so that one delivery spans several batches.
-FILES_PER_BATCH = 2
+# Files per micro-batch: bounds the work of one batch when many files arrive at once.
+FILES_PER_BATCH = 1000
 
 
 def arrival_order(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> list[str]:
