@@ -68,12 +68,29 @@ def stream_table_path(lake: Lake, name: str) -> str:
     return lake.path("bronze", f"{name}_stream")
 
 
+def bronze_schema(spark: SparkSession, table: str) -> T.StructType:
+    """Schema of a table's cleaned rows (worked out from the rules, no data read)."""
+    empty = spark.createDataFrame([], raw_stream_schema(table))
+    return clean_rows(empty, spec(table)).schema
+
+
+def stored_schema(spark: SparkSession, table: str) -> T.StructType:
+    fields = list(bronze_schema(spark, table).fields) + [T.StructField(BATCH, T.LongType())]
+    if table in PRUNE_BY:
+        fields.append(T.StructField(YEAR, T.IntegerType()))
+    return T.StructType(fields)
+
+
 def read_stream_table(spark: SparkSession, lake: Lake, name: str, before: int | None = None) -> DataFrame | None:
-    """Rows a streaming table holds (optionally only from batches before ``before``)."""
+    """Rows a streaming table holds (optionally only from batches before ``before``).
+
+    Read with the declared schema, so batches that added no rows (and so left
+    no data files) are fine.
+    """
     path = stream_table_path(lake, name)
     if not fs.exists(spark, path):
         return None
-    df = spark.read.parquet(path)
+    df = spark.read.schema(stored_schema(spark, name)).parquet(path)
     if before is not None:
         df = df.where(F.col(BATCH) < before)
     return df
@@ -121,9 +138,9 @@ class BronzeAppender:
         if self.year_of:
             writer = rows.withColumn(YEAR, F.year(self.year_of)).write.mode("overwrite").partitionBy(YEAR)
         writer.parquet(path)
-        stored = spark.read.parquet(path)
-        if self.year_of:
-            stored = stored.drop(YEAR)
+        stored = spark.read.schema(stored_schema(spark, self.table)).parquet(path).select(
+            *spec(self.table).bronze_columns
+        )
         for hook in self.after:
             hook(stored, batch_id)
 
