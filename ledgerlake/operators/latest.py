@@ -1,10 +1,9 @@
 """Keyed "current row" tables: one row per key, taken from the latest delivery.
 
-A delivery is merged by taking, per key, the row with the greatest landing
-time among the current table and the delivery.  Merging is idempotent:
-merging the same delivery again picks an equal row.  The work is one
-shuffle on the key; keys are entity ids (a loan, an account, a
-transaction), so no key gathers more rows than its number of deliveries.
+The current row of a key is the one with the greatest landing time among
+all merged deliveries.  Picking it is one shuffle on the key; keys are
+entity ids (a loan, an account, a transaction), so no key gathers more rows
+than its number of deliveries.
 """
 
 from __future__ import annotations
@@ -26,11 +25,3 @@ def latest_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFra
     order = [F.col(LANDED_AT).desc()] + [F.col(c).asc_nulls_last() for c in columns if c != key]
     ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
     return ranked.where(F.col("_rank") == 1).select(*columns, LANDED_AT)
-
-
-def merge_delivery(current: DataFrame | None, delivery: DataFrame, key: str,
-                   columns: Sequence[str]) -> DataFrame:
-    """The keyed table after merging one more delivery (both carry ``landed_at``)."""
-    incoming = delivery.select(*columns, LANDED_AT)
-    both = incoming if current is None else current.select(*columns, LANDED_AT).unionByName(incoming)
-    return latest_per_key(both, key, columns)

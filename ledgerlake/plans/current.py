@@ -4,8 +4,12 @@ Unlike bronze, which keeps a corrected row beside the old one, these tables
 let a later delivery replace a key's earlier row: a loan's new status, an
 account's corrected frequency, a district re-sent with an added column.
 
-Each entry point merges the deliveries one at a time, in landing order,
-storing every merged version, as a daily job would.
+A keyed table is stored merge-on-read: merging a delivery writes that
+delivery's cleaned rows (with their landing time) into the delivery's own
+folder, replacing it, so merging costs as much as the delivery, not the
+table, and merging the same delivery again changes nothing.  The current
+row of each key is picked when the table is read: one shuffle on the key.
+Each entry point merges the deliveries one at a time, in landing order.
 """
 
 from __future__ import annotations
@@ -14,34 +18,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleaning import clean_rows
-from ledgerlake.operators.latest import merge_delivery
+from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.plans.bronze import cleaned_rows_sql
 from ledgerlake.plans.common import scratch_lake
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.raw import deliveries_in_order
 from ledgerlake.sources.tables import read_source
-from ledgerlake.specs import DELIVERY, spec
+from ledgerlake.specs import DELIVERY, LANDED_AT, spec
 
 
-def merge_deliveries(
-    spark: SparkSession, lake: Lake, table: str, raw: DataFrame, name: str | None = None
-) -> DataFrame:
-    """Merge each delivery of ``raw`` into the keyed table ``<name>`` (current layer: silver).
+def merge_into_keyed(lake: Lake, table: str, delivery_rows: DataFrame, label: str,
+                     name: str | None = None) -> None:
+    """Merge one delivery (raw rows with lineage) into the keyed table of ``table``."""
+    s = spec(table)
+    cleaned = clean_rows(delivery_rows, s, keep_lineage=True).select(*s.bronze_columns, LANDED_AT)
+    cleaned.distinct().write.mode("overwrite").parquet(
+        f"{lake.path('silver', name or f'{table}_latest')}/{DELIVERY}={label}"
+    )
+
 
-    Every merged version is written before the next delivery is merged, so
-    a failure resumes from the last stored version and lineage stays short.
-    """
+def current_rows(spark: SparkSession, lake: Lake, table: str, name: str | None = None) -> DataFrame:
+    """The current row of every key: the one from the latest delivery merged."""
     s = spec(table)
-    name = name or f"{table}_latest"
-    cleaned = clean_rows(raw, s, keep_lineage=True)
-    current = None
-    for i, label in enumerate(deliveries_in_order(raw)):
-        merged = merge_delivery(current, cleaned.where(F.col(DELIVERY) == label), s.key,
-                                s.bronze_columns)
-        version = f"{name}/version={i:06d}"
-        lake.write(merged, "silver", version)
-        current = lake.read(spark, "silver", version)
-    return current.select(*s.bronze_columns)
+    merged = spark.read.option("mergeSchema", "true").parquet(
+        lake.path("silver", name or f"{table}_latest")
+    )
+    return latest_per_key(merged, s.key, s.bronze_columns).select(*s.bronze_columns)
+
+
+def merge_deliveries(spark: SparkSession, lake: Lake, table: str, raw: DataFrame) -> DataFrame:
+    """Merge each delivery of ``raw`` into the keyed table, in landing order; return the
+    current rows."""
+    for label in deliveries_in_order(raw):
+        merge_into_keyed(lake, table, raw.where(F.col(DELIVERY) == label), label)
+    return current_rows(spark, lake, table)
 
 
 def _latest_job(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
