@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.ledger import DEFAULT_DEBIT_TYPES
+from ledgerlake.operators.cleaning import snake_case_columns
 from ledgerlake.operators.closing import flag_day_closers
 from ledgerlake.operators.joins import checked_broadcast
 from ledgerlake.plans.bronze import BRONZE_SQL
@@ -94,7 +95,8 @@ def build_account_model(
         .when(F.col("status").isin(*GOOD_LOAN_STATUSES), F.lit("good"))
         .otherwise(F.lit("bad")),
     }
-    return m.withColumns(derived).select(*ACCOUNT_MODEL_COLUMNS)
+    # Published names are snake case, whatever the source headers were.
+    return m.withColumns(derived).select(*ACCOUNT_MODEL_COLUMNS).transform(snake_case_columns)
 
 
 def account_model_from(spark: SparkSession, bronze: dict[str, DataFrame]) -> DataFrame:
