@@ -28,8 +28,7 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def remove_tree(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (replacing one that exists)."""
     p, fs = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    fs.create(p, True).close()

@@ -1,9 +1,11 @@
 """The raw area: every delivery stored uncleaned under its table and delivery label.
 
-Layout: ``<lake>/raw/<tenant>/<table>/delivery=<label>/``.  Each delivery is
-written by its own job, so Spark's ``_SUCCESS`` marker in that folder tells
-a complete landing from a half-written one.  Storing a delivery replaces
-only that delivery's folder; every other delivery stays as it was.
+Layout: ``<lake>/raw/<tenant>/<table>/delivery=<label>/``.  All deliveries
+being landed for a table are written by one job that overwrites only their
+own partitions (dynamic partition overwrite), so every other delivery stays
+as it was.  Spark moves a partition into place only when the job commits;
+after that each landed delivery gets a ``_LANDED`` marker, which is what
+tells a complete landing from a half-written one.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from ledgerlake.sources.lake import Lake
 from ledgerlake.specs import DELIVERY, LANDED_AT
 
 PREFIX = f"{DELIVERY}="
+LANDED_MARKER = "_LANDED"
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ def delivery_path(lake: Lake, table: str, delivery: str) -> str:
 def landed_deliveries(spark: SparkSession, lake: Lake, table: str) -> list[str]:
     """Labels whose landing finished (a half-written folder does not count)."""
     labels = [d[len(PREFIX):] for d in fs.child_dirs(spark, lake.path("raw", table)) if d.startswith(PREFIX)]
-    return [lb for lb in labels if fs.exists(spark, f"{delivery_path(lake, table, lb)}/_SUCCESS")]
+    return [lb for lb in labels if fs.exists(spark, f"{delivery_path(lake, table, lb)}/{LANDED_MARKER}")]
 
 
 def deliveries_in_order(rows: DataFrame) -> list[str]:
@@ -56,18 +59,22 @@ def land(
 
     With ``force`` every delivery is stored again, replacing its stored copy;
     without it a delivery already landed completely is skipped, judged by its
-    table and label only.  Deliveries are written in landing order.
+    table and label only.
     """
+    labels = deliveries if deliveries is not None else deliveries_in_order(rows)
     already = set() if force else set(landed_deliveries(spark, lake, table))
-    out = []
-    for label in deliveries if deliveries is not None else deliveries_in_order(rows):
-        if label in already:
-            out.append(Landing(table, label, False))
-            continue
-        part = rows.where(F.col(DELIVERY) == F.lit(label)).drop(DELIVERY)
-        part.write.mode("overwrite").parquet(delivery_path(lake, table, label))
-        out.append(Landing(table, label, True))
-    return out
+    todo = [lb for lb in labels if lb not in already]
+    if todo:
+        (
+            rows.where(F.col(DELIVERY).isin(todo))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DELIVERY)
+            .parquet(lake.path("raw", table))
+        )
+        for label in todo:
+            fs.touch(spark, f"{delivery_path(lake, table, label)}/{LANDED_MARKER}")
+    return [Landing(table, lb, lb in todo) for lb in labels]
 
 
 def read_raw(spark: SparkSession, lake: Lake, table: str, deliveries: list[str] | None = None) -> DataFrame:

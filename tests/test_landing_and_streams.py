@@ -13,7 +13,7 @@ from ledgerlake.plans.bronze import build_bronze, bronze_table
 from ledgerlake.plans.common import bronze_from_source, scratch_lake
 from ledgerlake.plans.layers import INCREMENTAL_BASELINE_CUTOFF, incremental_landing, land_all
 from ledgerlake.sources.deliveries import read_delivery_file
-from ledgerlake.sources.raw import delivery_path, land, landed_deliveries, read_raw
+from ledgerlake.sources.raw import LANDED_MARKER, delivery_path, land, landed_deliveries, read_raw
 from ledgerlake.sources.tables import read_source
 from ledgerlake.streaming.deliveries import BronzeAppender, bronze_from_stream, run_until_caught_up
 from ledgerlake.streaming.jobs import replay_deliveries
@@ -38,7 +38,7 @@ def test_half_written_delivery_is_not_landed(spark, small_dir):
     lake = scratch_lake(spark, "test-half-written")
     rows = read_source(spark, small_dir, "trans")
     land(spark, lake, "trans", rows)
-    marker = os.path.join(delivery_path(lake, "trans", "V2"), "_SUCCESS")
+    marker = os.path.join(delivery_path(lake, "trans", "V2"), LANDED_MARKER)
     os.remove(marker)
     assert "V2" not in landed_deliveries(spark, lake, "trans")
     relanded = land(spark, lake, "trans", rows, force=False)
