@@ -110,7 +110,8 @@ def account_panel(accounts: DataFrame, measures: DataFrame, calendar: DataFrame)
     Everything after the monthly aggregation is keyed by ``account_id`` alone:
     each account's measures are gathered into one map (at most one entry per
     calendar month, so bounded by :data:`MAX_CALENDAR_MONTHS`), joined to the
-    account's opening month, and expanded over the broadcast calendar.  The
+    account's opening month, and expanded over the calendar (one array of at
+    most :data:`MAX_CALENDAR_MONTHS` months, sent to every task).  The
     panel rows are generated where they are needed and are never shuffled; the
     forward fill reuses the same partitioning.
     """
@@ -121,10 +122,11 @@ def account_panel(accounts: DataFrame, measures: DataFrame, calendar: DataFrame)
             F.collect_list(F.struct("month", F.struct(*value_cols).alias("v")))
         ).alias("_by_month")
     )
-    months = calendar.agg(F.array_sort(F.collect_list("month")).alias("_calendar"))
+    # The calendar as one sorted array, computed once as a scalar subquery.
+    months = calendar.agg(F.array_sort(F.collect_list("month"))).scalar()
     rows = (
         opened.join(per_account, "account_id", "left")
-        .crossJoin(F.broadcast(months))
+        .withColumn("_calendar", months)
         .select(
             "account_id",
             "_by_month",

@@ -57,18 +57,17 @@ def loan_due_months(loans: DataFrame, measures: DataFrame) -> DataFrame:
     The due months of a loan are generated from its own row (at most
     ``duration`` of them), so no loan is ever compared with every month.
     """
-    last_month = measures.agg(F.max("month").alias("last_month"))
+    last_month = measures.agg(F.max("month")).scalar()
     paid = measures.where(F.col("made_loan_pmt")).select("account_id", "month")
     granted = (
         loans.where(F.col("date") != F.lit(MISSING_DATE).cast("date"))
         .select("loan_id", "account_id", "date", "duration")
         .distinct()
-        .crossJoin(F.broadcast(last_month))
         .withColumn("first_due_month", F.add_months(month_start(F.col("date")), 1))
         .withColumn(
             "last_due_month",
             F.least(F.add_months(month_start(F.col("date")), F.col("duration").cast("int")),
-                    F.col("last_month")),
+                    last_month),
         )
     )
     due = granted.select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_start
 from ledgerlake.operators.cleaning import clean_rows
+from ledgerlake.operators.joins import checked_broadcast
 from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.operators.panel import opening_months
 from ledgerlake.operators.quality import (
@@ -33,6 +34,7 @@ from ledgerlake.plans.silver import (
     bronze_inputs,
 )
 from ledgerlake.sources.tables import read_source
+from ledgerlake.session import checkpointed
 from ledgerlake.specs import (
     FREQUENCY_CODES,
     K_SYMBOL_CODES,
@@ -83,11 +85,20 @@ def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFr
     ])
 
 
+# Opening months are broadcast to the ledger scan up to this many accounts.
+OPENING_BROADCAST_ROWS = 1_000_000
+
+
 def rows_outside_panel(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Ledger rows the panel ignores: unknown accounts, or months before every opening
-    month of the account.  The join is on ``account_id``; AQE splits a skewed
-    account's partition across tasks."""
-    opened = opening_months(accounts)
+    month of the account.
+
+    The opening months (one row per account) are stored once; up to
+    :data:`OPENING_BROADCAST_ROWS` accounts they are broadcast, so the ledger is
+    never shuffled by account.  Beyond that the join shuffles and AQE splits a
+    skewed account's partition across tasks.
+    """
+    opened = checked_broadcast(checkpointed(opening_months(accounts)), OPENING_BROADCAST_ROWS)
     joined = ledger.join(opened, "account_id", "left")
     reason = (
         F.when(F.col("opening_month").isNull(), F.lit("unknown_account"))
@@ -158,11 +169,11 @@ def bronze_dedupe_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for t in TABLES:
         raw = read_source(spark, source_dir, t).agg(F.count(F.lit(1)).alias("raw_rows"))
-        br = bronze_from_source(spark, source_dir, t).agg(F.count(F.lit(1)).alias("bronze_rows"))
+        bronze_rows = bronze_from_source(spark, source_dir, t).agg(F.count(F.lit(1))).scalar()
         parts.append(
-            raw.crossJoin(br).select(
-                F.lit(t).alias("table_name"), "raw_rows", "bronze_rows",
-                (F.col("raw_rows") - F.col("bronze_rows")).alias("removed_rows"),
+            raw.select(
+                F.lit(t).alias("table_name"), "raw_rows", bronze_rows.alias("bronze_rows"),
+                (F.col("raw_rows") - bronze_rows).alias("removed_rows"),
             )
         )
     return _union(parts)
