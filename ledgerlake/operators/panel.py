@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_start
@@ -89,15 +89,29 @@ def opening_months(accounts: DataFrame) -> DataFrame:
     )
 
 
+def calendar_array(calendar: DataFrame) -> Column:
+    """The calendar as one sorted array, computed once as a scalar subquery.
+
+    It holds at most :data:`MAX_CALENDAR_MONTHS` months, so every task can
+    carry it.
+    """
+    return calendar.agg(F.array_sort(F.collect_list("month"))).scalar()
+
+
+def _months_since_opening(opened: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``opened`` with one row per calendar month from its opening month on."""
+    return opened.withColumn("_calendar", calendar_array(calendar)).withColumn(
+        "month", F.explode(F.filter("_calendar", lambda m: m >= F.col("opening_month")))
+    ).drop("_calendar")
+
+
 def account_month_spine(accounts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every (account, calendar month) from the account's opening month on.
 
-    The calendar has at most :data:`MAX_CALENDAR_MONTHS` rows, so it is
-    broadcast and the accounts are never shuffled for this step.
+    Each account row is expanded over the calendar array where it is; no
+    join is needed and the accounts are not shuffled again.
     """
-    opened = opening_months(accounts)
-    cal = F.broadcast(calendar.select("month"))
-    return opened.join(cal, cal["month"] >= opened["opening_month"], "inner").select(
+    return _months_since_opening(opening_months(accounts), calendar).select(
         "account_id", "month", "opening_month"
     )
 
@@ -122,18 +136,9 @@ def account_panel(accounts: DataFrame, measures: DataFrame, calendar: DataFrame)
             F.collect_list(F.struct("month", F.struct(*value_cols).alias("v")))
         ).alias("_by_month")
     )
-    # The calendar as one sorted array, computed once as a scalar subquery.
-    months = calendar.agg(F.array_sort(F.collect_list("month"))).scalar()
-    rows = (
-        opened.join(per_account, "account_id", "left")
-        .withColumn("_calendar", months)
-        .select(
-            "account_id",
-            "_by_month",
-            F.explode(F.filter("_calendar", lambda m: m >= F.col("opening_month"))).alias("month"),
-        )
-        .select("account_id", "month", F.try_element_at("_by_month", F.col("month")).alias("_v"))
-    )
+    rows = _months_since_opening(
+        opened.join(per_account, "account_id", "left"), calendar
+    ).select("account_id", "month", F.try_element_at("_by_month", F.col("month")).alias("_v"))
     zero = F.lit(0).cast(MONEY)
     by_account = Window.partitionBy("account_id").orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
