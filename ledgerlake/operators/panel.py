@@ -18,7 +18,7 @@ from ledgerlake.functions.ledger import DEFAULT_DEBIT_TYPES
 from ledgerlake.functions.numbers import MONEY
 
 # Upper bound on calendar months: two-digit years span at most 100 years,
-# plus the month of the missing-date filler.  This bounds every broadcast calendar.
+# plus the month of the missing-date filler.  This bounds the calendar array every task carries.
 MAX_CALENDAR_MONTHS = 100 * 12 + 1
 
 MEASURES = (
