@@ -169,7 +169,9 @@ def _models(spark: SparkSession, source_dir: str, debit_types=DEFAULT_DEBIT_TYPE
     return bronze, am, tm
 
 
-def _stored_profile(spark: SparkSession, source_dir: str, purpose: str):
+def stored_profile(spark: SparkSession, source_dir: str, purpose: str):
+    """Build and store silver and the monthly profile in a new lake; later steps read the
+    stored profile instead of recomputing it."""
     lake = scratch_lake(spark, purpose)
     bronze, am, tm = _models(spark, source_dir)
     am = publish(spark, am, lake, "silver", "account_model")
@@ -208,14 +210,14 @@ def profile_full_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def regional_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly regional indicators, computed from the stored monthly profile."""
-    lake, bronze, am, profile = _stored_profile(spark, source_dir, "summary")
+    lake, bronze, am, profile = stored_profile(spark, source_dir, "summary")
     return publish(spark, regional_summary(profile, am, bronze["district"]), lake, "gold",
                    "regional_segment_summary")
 
 
 def gold_samples(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the fixed 100-row samples of both gold tables; return the profile sample."""
-    lake, bronze, am, profile = _stored_profile(spark, source_dir, "samples")
+    lake, bronze, am, profile = stored_profile(spark, source_dir, "samples")
     summary = publish(spark, regional_summary(profile, am, bronze["district"]), lake, "gold",
                       "regional_segment_summary")
     publish(spark, summary_sample(summary), lake, "samples", "sample_regional_segment_summary")
@@ -283,7 +285,7 @@ def default_rate_over_loans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _profile_groups(spark: SparkSession, source_dir: str, purpose: str) -> DataFrame:
-    _, _, _, profile = _stored_profile(spark, source_dir, purpose)
+    _, _, _, profile = stored_profile(spark, source_dir, purpose)
     return profile.where(F.col("region").isNotNull()).withColumn("year", F.year("month"))
 
 

@@ -22,7 +22,7 @@ from ledgerlake.operators.quality import (
 from ledgerlake.operators.quantiles import exact_median, join_on_groups
 from ledgerlake.plans.bronze import BRONZE_SQL, cleaned_rows_sql
 from ledgerlake.plans.common import bronze_from_source, publish, scratch_lake
-from ledgerlake.plans.gold import _stored_profile, account_month_cash_flow
+from ledgerlake.plans.gold import account_month_cash_flow, stored_profile
 from ledgerlake.plans.gold_sql import (
     ACCOUNT_MONTH_CASH_FLOW_SQL,
     ACCOUNT_MONTHLY_PROFILE_SQL,
@@ -197,7 +197,7 @@ def owner_segment_indicators(profile: DataFrame) -> DataFrame:
 
 def regional_owner_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Regional indicators per year, region, owner gender and age bucket."""
-    _, _, _, profile = _stored_profile(spark, source_dir, "owner-segments")
+    _, _, _, profile = stored_profile(spark, source_dir, "owner-segments")
     return owner_segment_indicators(profile)
 
 
