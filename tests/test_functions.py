@@ -14,7 +14,8 @@ from ledgerlake.functions.identity import birth_date, birth_gender
 from ledgerlake.functions.numbers import coerce_number
 from ledgerlake.functions.text import fill_blank, translate_codes
 from ledgerlake.operators.cleaning import rename_columns, snake_case_columns
-from ledgerlake.specs import TRANS_TYPE_CODES
+from ledgerlake.operators.quality import raw_rules, rule_failures
+from ledgerlake.specs import TRANS_TYPE_CODES, spec
 
 
 def one_column(spark, values, type_="string"):
@@ -88,3 +89,27 @@ def test_bad_dates_stop_the_load_without_ansi(spark):
             one_column(spark, ["705299"]).select(birth_date(F.col("v"))).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_validation_rules_on_made_up_rows(spark):
+    # Made-up ledger rows: one bad date, one missing date, unknown and blank codes.
+    rows = [
+        (1, 1, "930231", "PRIJEM", "VKLAD", 1.0, 1.0, "UROK", "AB", None, "V1"),
+        (2, 1, "", "XXX", None, 1.0, 1.0, "ODVOD", " ", None, "V1"),
+        (3, 1, "930101 00:00:00", "VYDAJ", "VYBER", 1.0, 1.0, "SIPO  ", None, None, "V2"),
+    ]
+    schema = ("trans_id bigint, account_id bigint, date string, type string, operation string, "
+              "amount double, balance double, k_symbol string, bank string, account bigint, "
+              "delivery string")
+    raw = spark.createDataFrame(rows, schema)
+    got = {(r.delivery, r.column_name, r.rule): r.failing_rows
+           for r in rule_failures(raw, "trans", raw_rules(spec("trans"), raw.columns)).collect()}
+    assert got == {
+        ("V1", "date", "bad_date"): 1,
+        ("V1", "date", "missing_date"): 1,
+        ("V1", "type", "unknown_code"): 1,
+        ("V1", "k_symbol", "unknown_code"): 1,
+        ("V1", "bank", "blank_text"): 1,
+        ("V2", "k_symbol", "unknown_code"): 1,
+        ("V2", "bank", "blank_text"): 1,
+    }
