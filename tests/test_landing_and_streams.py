@@ -15,7 +15,9 @@ from ledgerlake.plans.layers import INCREMENTAL_BASELINE_CUTOFF, incremental_lan
 from ledgerlake.sources.deliveries import read_delivery_file
 from ledgerlake.sources.raw import LANDED_MARKER, delivery_path, land, landed_deliveries, read_raw
 from ledgerlake.sources.tables import read_source
+from ledgerlake.operators.panel import monthly_measures
 from ledgerlake.streaming.deliveries import BronzeAppender, bronze_from_stream, run_until_caught_up
+from ledgerlake.streaming.derived import MonthlyFlowDeltas
 from ledgerlake.streaming.jobs import replay_deliveries
 
 
@@ -110,3 +112,21 @@ def test_stream_survives_failure_and_resends(spark, small_dir):
     land(spark, lake, "trans", read_source(spark, small_dir, "trans").where(F.col("delivery") == "V2"))
     run_until_caught_up(spark, lake, "trans", handler, "restart_test")
     assert rows_of(bronze_from_stream(spark, lake, "trans")) == expected
+
+
+def test_flow_totals_survive_a_replayed_batch(spark, small_dir):
+    lake = scratch_lake(spark, "test-flow-restart")
+    flows = MonthlyFlowDeltas(lake)
+    handler = FailOnce(BronzeAppender(lake, "trans", after=[flows]), fail_at=0)
+
+    def catch_up(_label):
+        try:
+            run_until_caught_up(spark, lake, "trans", handler, "flow_restart_test")
+        except Exception:
+            run_until_caught_up(spark, lake, "trans", handler, "flow_restart_test")
+
+    replay_deliveries(spark, lake, small_dir, ["trans"], catch_up)
+    assert handler.failed
+    cols = ["account_id", "month", "total_credits", "total_debits", "net_cash_flow", "transaction_count"]
+    expected = monthly_measures(bronze_from_source(spark, small_dir, "trans")).select(*cols)
+    assert rows_of(flows.current(spark).select(*cols)) == rows_of(expected)
