@@ -6,7 +6,6 @@ import gzip
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.bronze import build_bronze, bronze_table
