@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import random
 import statistics
 from decimal import Decimal
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import quantiles
 from ledgerlake.operators.closing import flag_day_closers, month_end_balances
+from ledgerlake.operators.joins import checked_broadcast
 from ledgerlake.operators.quantiles import approx_distinct, approx_median, exact_median
 
 LEDGER_SCHEMA = ("trans_id bigint, account_id bigint, date date, type string, operation string, "
@@ -132,3 +135,23 @@ def test_approx_distinct_is_exact_for_small_groups(spark):
                                     (F.col("id") % 5000).alias("account_id"))
     est = approx_distinct(big, ["year", "region"], "account_id", "n").first().n
     assert abs(est - 5000) <= 0.05 * 5000
+
+
+def plan_text(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_checked_broadcast_only_below_the_limit(spark):
+    big = spark.range(50).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = plan_text(big.join(checked_broadcast(small, max_rows=10), "k"))
+        plain = plan_text(big.join(checked_broadcast(big, max_rows=10), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in hinted
+    assert "BroadcastHashJoin" not in plain
