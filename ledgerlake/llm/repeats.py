@@ -32,6 +32,7 @@ BASE = 0x5851F42D4C957F2D
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 BLOCK = "bucket int, hashes binary, gaps binary, docs binary, firsts binary"
+FOUND = "share int, doc_ids binary, starts binary"
 STARTS = "doc_id long, starts array<int>"
 
 
@@ -73,15 +74,16 @@ def firsts_of_runs(values: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(new, np.arange(len(values)), 0))
 
 
-def starts_by_doc(docs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    """One row per document with the starts of its repeated windows."""
+def starts_by_doc(found: pa.Table) -> pa.Table:
+    """One row per document with the starts of its repeated windows, from packed finds."""
+    docs = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in found["doc_ids"]])
+    starts = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in found["starts"]])
     order = np.lexsort((starts, docs))
     docs, starts = docs[order], starts[order]
-    cuts = np.flatnonzero(np.diff(docs, prepend=docs[:1] - 1)) if len(docs) else np.empty(0, np.int64)
+    cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
     offsets = np.append(cuts, len(docs)).astype(np.int32)
-    return pa.record_batch([pa.array(docs[cuts], pa.int64()),
-                            pa.ListArray.from_arrays(pa.array(offsets), pa.array(starts.astype(np.int32)))],
-                           names=["doc_id", "starts"])
+    return pa.table([pa.array(docs[cuts]), pa.ListArray.from_arrays(pa.array(offsets), pa.array(starts))],
+                    names=["doc_id", "starts"])
 
 
 def pack_slice(ids: list[int], hashes: list[np.ndarray], buckets: int) -> pa.RecordBatch:
@@ -114,8 +116,11 @@ def pack_slice(ids: list[int], hashes: list[np.ndarray], buckets: int) -> pa.Rec
         names=["bucket", "hashes", "gaps", "docs", "firsts"])
 
 
-def repeated_starts(blocks: pa.Table) -> pa.Table:
-    """The windows of one hash bucket that also start in a document with a smaller id."""
+def repeated_starts(blocks: pa.Table, shares: int) -> pa.Table:
+    """The windows of one hash bucket that also start in a document with a smaller id.
+
+    Finds are packed in one row per share of the documents.
+    """
     docs, starts, window = [], [], []
     for block in blocks.to_pylist():
         at = np.cumsum(from_planes(block["gaps"], np.uint32), dtype=np.uint32)
@@ -133,7 +138,13 @@ def repeated_starts(blocks: pa.Table) -> pa.Table:
         repeated = order[doc[order] > doc[order[firsts_of_runs(hashes[order])]]]
         known.append((doc[repeated], start[repeated]))
     doc, start = (np.concatenate(x) for x in zip(*known, strict=True))
-    return pa.Table.from_batches([starts_by_doc(doc, start)])
+    share = (mixed(doc.view(np.uint64)) % np.uint64(shares)).astype(np.int32)
+    order = np.argsort(share, kind="stable")
+    cuts = np.flatnonzero(np.diff(share[order], prepend=-1))
+    parts = np.split(order, cuts[1:]) if len(order) else []
+    return pa.table([pa.array(share[order][cuts]), pa.array([doc[p].tobytes() for p in parts], pa.binary()),
+                     pa.array([start[p].astype(np.int32).tobytes() for p in parts], pa.binary())],
+                    names=["share", "doc_ids", "starts"])
 
 
 def cut_batch(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -197,8 +208,9 @@ def without_repeats(docs: DataFrame, length: int = WINDOW,
             for at in range(0, batch.num_rows, 1000):
                 yield cut_batch(batch.slice(at, 1000), length)
 
-    starts = (docs.mapInArrow(pack, BLOCK).groupBy("bucket").applyInArrow(repeated_starts, STARTS)
-              .groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    starts = (docs.mapInArrow(pack, BLOCK)
+              .groupBy("bucket").applyInArrow(lambda blocks: repeated_starts(blocks, buckets), FOUND)
+              .groupBy("share").applyInArrow(starts_by_doc, STARTS))
     return docs.join(starts.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_words long, removed array<struct<first: long, end: long>>, kept string")
 
