@@ -46,27 +46,39 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        size = self.tokenizer.get_vocab_size()
+        space = self.tokenizer.encode(" ").tokens[0][:1]
+        self.starts_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith(space) for i in range(size)])
         self.cache: dict[str, bytes] = {}
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word after a space; whole lines of words are encoded at a time."""
+        lines = ["".join([" " + w for w in words[i:i + 64]]) for i in range(0, len(words), 64)]
+        found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.array(code.ids, "<u4") for code in found])
+        cuts = np.flatnonzero(self.starts_word[ids])
+        if len(cuts) != len(words):  # some word has white space of its own
+            if len(words) == 1:
+                return [ids.tobytes()]
+            half = len(words) // 2
+            return self.encode_words(words[:half]) + self.encode_words(words[half:])
+        data, edges = ids.tobytes(), [*(cuts * 4).tolist(), 4 * len(ids)]
+        return [data[a:b] for a, b in zip(edges, edges[1:], strict=False)]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, and the end id, as little-endian 32-bit integers."""
-        split = []
-        for text in texts:
-            first, *rest = WORD_START.split(text or "")
-            split.append((first, rest))
+        split = [WORD_START.split(text or "") for text in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache = {}
         known = self.cache
-        new = list({w for _, rest in split for w in rest if w not in known})
+        new = list({w for first, *rest in split for w in rest if w not in known})
         for at in range(0, len(new), 4096):
             some = new[at:at + 4096]
-            for word, code in zip(some, self.tokenizer.encode_batch_fast(
-                    [" " + w for w in some], add_special_tokens=False), strict=True):
-                known[word] = np.array(code.ids, "<u4").tobytes()
-        heads = self.tokenizer.encode_batch_fast([first for first, _ in split], add_special_tokens=False)
+            known.update(zip(some, self.encode_words(some), strict=True))
+        heads = self.tokenizer.encode_batch_fast([words[0] for words in split], add_special_tokens=False)
         end = np.array([END_ID], "<u4").tobytes()
-        return [b"".join([np.array(head.ids, "<u4").tobytes(), *map(known.__getitem__, rest), end])
-                for head, (_, rest) in zip(heads, split, strict=True)]
+        return [b"".join([np.array(head.ids, "<u4").tobytes(), *map(known.__getitem__, words[1:]), end])
+                for head, words in zip(heads, split, strict=True)]
 
 
 def code_lengths(counts: np.ndarray, limit: int = MAX_CODE_BITS) -> np.ndarray:
