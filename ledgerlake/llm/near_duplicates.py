@@ -31,7 +31,7 @@ WORDS = 5
 PERCENT = 80
 BAND_ROWS = 3
 # The chance that a pair exactly at the threshold has no band in common, per collection.
-MISS = 1e-3
+MISS = 3e-4
 # Bands of all that two sets must share to be put in one family.
 SHARED_BANDS = 3
 BLOCK_DOCUMENTS = 512

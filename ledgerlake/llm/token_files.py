@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,13 @@ BLOCK_TOKENS = 1 << 19
 STEP = 256
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
-TEXT_BYTES_PER_FILE = 48 << 20
-# Words whose ids a worker remembers before it starts over.
-CACHED_WORDS = 600_000
+TEXT_BYTES_PER_FILE = 16 << 20
+# A worker remembers the ids of so many words, twice: the latest, and those before them.
+CACHED_WORDS = 300_000
 
 # No token spans the place before a single space that a visible character follows.
 WORD_START = re.compile(r" (?=[^\s]|[\x1c-\x1f])")
+WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 
 IDS = "part int, block int, doc_ids array<long>, counts array<long>, n_ids long, ids binary"
 
@@ -50,6 +52,7 @@ class WordTokenizer:
         space = self.tokenizer.encode(" ").tokens[0][:1]
         self.starts_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith(space) for i in range(size)])
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word after a space; whole lines of words are encoded at a time."""
@@ -67,11 +70,19 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, and the end id, as little-endian 32-bit integers."""
-        split = [WORD_START.split(text or "") for text in texts]
+        split = [WORD_START.split(text) if WIDE_SPACE.search(text) else text.split(" ")
+                 for text in (t or "" for t in texts)]
         if len(self.cache) > CACHED_WORDS:
-            self.cache = {}
-        known = self.cache
-        new = list({w for first, *rest in split for w in rest if w not in known})
+            self.older, self.cache = self.cache, {}
+        known, older = self.cache, self.older
+        wanted = {w for words in split for w in words}.difference(known)
+        new = []
+        for word in wanted:
+            code = older.get(word)
+            if code is None:
+                new.append(word)
+            else:
+                known[word] = code
         for at in range(0, len(new), 4096):
             some = new[at:at + 4096]
             known.update(zip(some, self.encode_words(some), strict=True))
@@ -81,6 +92,12 @@ class WordTokenizer:
                 for head, words in zip(heads, split, strict=True)]
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker process, kept from task to task."""
+    return WordTokenizer(path)
+
+
 def code_lengths(counts: np.ndarray, limit: int = MAX_CODE_BITS) -> np.ndarray:
     """Optimal code lengths of at most ``limit`` bits, by package-merge; 0 for ids that never occur."""
     used = np.flatnonzero(counts)
@@ -163,19 +180,25 @@ def unpack(data: bytes, offsets: bytes, n_ids: int, table: np.ndarray, bits: int
     return out.T.ravel()[:n_ids]
 
 
+def id_kind(vocabulary: int) -> str:
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
 def token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
     """The ids of all documents in ascending doc_id order, in blocks of whole documents."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, block = WordTokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        words, part, block = word_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        kind = id_kind(len(words.starts_word))
         doc_ids: list[int] = []
         codes: list[bytes] = []
 
         def full() -> pa.RecordBatch:
+            ids = np.frombuffer(b"".join(codes), "<u4").astype(kind)
             counts = [len(c) // 4 for c in codes]
             return pa.RecordBatch.from_pylist([{
                 "part": part, "block": block, "doc_ids": doc_ids, "counts": counts,
-                "n_ids": sum(counts), "ids": b"".join(codes)}], pa.schema([
+                "n_ids": sum(counts), "ids": ids.tobytes()}], pa.schema([
                     ("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
                     ("counts", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("ids", pa.binary())]))
 
@@ -207,13 +230,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, limit: int = M
     ``start`` counts the ids before a block.  Null and empty texts have only the end
     id; repeated rows are written each; an empty table gives files without rows.
     """
-    ids = token_ids(docs, tokenizer)
+    ids, kind = token_ids(docs, tokenizer), id_kind(len(word_tokenizer(tokenizer).starts_word))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
             for data in batch["ids"]:
-                found = np.bincount(np.frombuffer(data.as_buffer(), "<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(data.as_buffer(), kind), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         used = np.flatnonzero(total)
@@ -230,7 +253,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, limit: int = M
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                bits, offsets = pack(np.frombuffer(row["ids"][0].as_buffer(), "<u4"), lengths, codes)
+                bits, offsets = pack(np.frombuffer(row["ids"][0].as_buffer(), kind), lengths, codes)
                 yield pa.record_batch([*(row[c] for c in ("part", "block", "doc_ids", "counts", "n_ids")),
                                        pa.array([bits]), pa.array([offsets])],
                                       names=["part", "block", "doc_ids", "counts", "n_ids", "bits", "offsets"])
