@@ -117,8 +117,12 @@ def revealing_terms(docs: DataFrame, identified: DataFrame, n_docs: int) -> Data
             .select("doc_id", F.col("s.value").alias("value"),
                     # The first word may be cut off; what touches the value is part of its mark-up.
                     F.explode(terms_of(F.regexp_extract("s.before", r"^\S*\s(.*)\s\S*$", 1))).alias("term")).distinct())
-    together = near.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(
-        F.col("both") >= MIN_DOCUMENTS)
+    # Documents with the term are at least those that have it near any value, which rules
+    # common words out before the corpus is searched for the rest.
+    anywhere = near.select("doc_id", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("near_any"))
+    together = (near.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both"))
+                .where(F.col("both") >= MIN_DOCUMENTS).join(anywhere, "term")
+                .where(F.col("both") >= GENERALISE_FROM * F.col("near_any")).drop("near_any"))
     values = (identified.select("doc_id", F.explode("spans.value").alias("value")).distinct()
               .groupBy("value").agg(F.count(F.lit(1)).alias("with_value")))
     together = stored(together.join(values, "value"), "disclosures")

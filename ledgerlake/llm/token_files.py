@@ -75,7 +75,7 @@ class WordTokenizer:
         if len(self.cache) > CACHED_WORDS:
             self.older, self.cache = self.cache, {}
         known, older = self.cache, self.older
-        wanted = {w for words in split for w in words}.difference(known)
+        wanted = {w for words in split for w in words[1:]}.difference(known)
         new = []
         for word in wanted:
             code = older.get(word)
