@@ -218,15 +218,16 @@ def test_toxicity_on_held_out_texts(spark):
 
 
 def test_grades_on_held_out_texts(spark):
-    rows = [(i, text(i, 60).upper().replace(" ", "!! ") if i % 4 == 0 else text(i, 60) + (" fnarp" if i % 4 == 1 else ""))
+    rows = [(i, text(i, 60).upper().replace(" ", "!! ") if i % 8 == 0 else text(i, 60) + (" fnarp" if i % 8 < 3 else ""))
             for i in range(600)]
     docs = spark.createDataFrame([*rows, (600, None), (601, "")], "doc_id long, text string")
-    ratings = docs.where("doc_id < 400").select("doc_id", F.least(F.col("doc_id") % 4, F.lit(2)).cast("int").alias("label"))
+    grade = F.when(F.col("doc_id") % 8 == 0, 0).when(F.col("doc_id") % 8 < 3, 1).otherwise(2)
+    ratings = docs.where("doc_id < 400").select("doc_id", grade.cast("int").alias("label"))
     got = docs.where("doc_id between 400 and 599").select(
         "doc_id", quality.graded(F.col("text"), docs, ratings, top=2).alias("x")).select("doc_id", "x.*")
-    mean = {r["g"]: r["m"] for r in got.groupBy(F.least(F.col("doc_id") % 4, F.lit(2)).alias("g")).agg(F.avg("grade").alias("m")).collect()}
+    mean = {r["g"]: r["m"] for r in got.groupBy(grade.alias("g")).agg(F.avg("grade").alias("m")).collect()}
     assert mean[0] < 0.5 < mean[1] < mean[2]
-    assert got.where("(chance >= 0.5) <> (doc_id % 4 > 0)").count() <= 6
+    assert got.where("(chance >= 0.5) <> (doc_id % 8 > 0)").count() <= 6
     everything = docs.select(quality.graded(F.col("text"), docs, ratings.limit(0), top=2)["chance"].alias("c"))
     assert everything.distinct().collect()[0]["c"] == 1.0
 
