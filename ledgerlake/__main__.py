@@ -8,7 +8,7 @@
     python -m ledgerlake stream  --lake DIR [--table trans]
 
 ``land`` and ``all`` read one Parquet dataset per source table from
-``--source``; the other commands rebuild a layer from the stored layer
+``--source``, or text files named ``<table>.<delivery>.csv`` or ``.csv.gz``; the other commands rebuild a layer from the stored layer
 before it.  ``stream`` brings the streamed bronze table of ``--table`` up to
 date with every delivery landed since its last run.
 """
@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--source")
     parser.add_argument("--lake", required=True)
     parser.add_argument("--tenant", default=DEFAULT_TENANT)
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="default: as spark-submit or the Spark settings say")
     parser.add_argument("--incremental", action="store_true")
     parser.add_argument("--table", default="trans")
     args = parser.parse_args(argv)

@@ -15,26 +15,26 @@ Each entry point merges the deliveries one at a time, in landing order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleaning import clean_rows
 from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.plans.bronze import cleaned_rows_sql
 from ledgerlake.plans.common import scratch_lake
 from ledgerlake.sources.lake import Lake
-from ledgerlake.sources.raw import deliveries_in_order
 from ledgerlake.sources.tables import read_source
 from ledgerlake.specs import DELIVERY, LANDED_AT, spec
 
 
-def merge_into_keyed(lake: Lake, table: str, delivery_rows: DataFrame, label: str,
-                     name: str | None = None) -> None:
-    """Merge one delivery (raw rows with lineage) into the keyed table of ``table``."""
+def merge_into_keyed(lake: Lake, table: str, delivery_rows: DataFrame, name: str | None = None) -> None:
+    """Merge deliveries (raw rows with lineage) into the keyed table of ``table``, all in one pass.
+
+    Each delivery replaces only its own stored rows.
+    """
     s = spec(table)
-    cleaned = clean_rows(delivery_rows, s, keep_lineage=True).select(*s.bronze_columns, LANDED_AT)
-    cleaned.distinct().write.mode("overwrite").parquet(
-        f"{lake.path('silver', name or f'{table}_latest')}/{DELIVERY}={label}"
-    )
+    cleaned = clean_rows(delivery_rows, s, keep_lineage=True).select(
+        *s.bronze_columns, LANDED_AT, DELIVERY)
+    (cleaned.distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DELIVERY).parquet(lake.path("silver", name or f"{table}_latest")))
 
 
 def current_rows(spark: SparkSession, lake: Lake, table: str, name: str | None = None) -> DataFrame:
@@ -47,10 +47,8 @@ def current_rows(spark: SparkSession, lake: Lake, table: str, name: str | None =
 
 
 def merge_deliveries(spark: SparkSession, lake: Lake, table: str, raw: DataFrame) -> DataFrame:
-    """Merge each delivery of ``raw`` into the keyed table, in landing order; return the
-    current rows."""
-    for label in deliveries_in_order(raw):
-        merge_into_keyed(lake, table, raw.where(F.col(DELIVERY) == label), label)
+    """Merge all deliveries of ``raw`` into the keyed table; return the current rows."""
+    merge_into_keyed(lake, table, raw)
     return current_rows(spark, lake, table)
 
 

@@ -57,12 +57,16 @@ def account_openings(am: DataFrame) -> DataFrame:
 
 def cash_flow_panel(
     tm: DataFrame, accounts: DataFrame, debit_types: Iterable[str] = DEFAULT_DEBIT_TYPES,
-    gap_free: bool = False,
+    gap_free: bool = False, ledger: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (account, calendar month since opening): flows, counts and the
-    carried closing balance.  ``accounts`` has ``account_id`` and opening ``date``."""
+    carried closing balance.  ``accounts`` has ``account_id`` and opening ``date``.
+
+    The calendar needs the dates of the ledger alone.  ``ledger`` gives them without
+    the work behind ``tm``; a stored ``tm`` serves as well.
+    """
     measures = monthly_measures(tm, debit_types, with_closing=True)
-    return account_panel(accounts, measures, ledger_calendar(measures, gap_free, "month"))
+    return account_panel(accounts, measures, ledger_calendar(tm if ledger is None else ledger, gap_free))
 
 
 def monthly_profile(
@@ -239,8 +243,9 @@ def build_gold_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def account_month_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each account's cash flow and closing balance in every month since it opened."""
-    tm = transaction_model_from(bronze_from_source(spark, source_dir, "trans"))
-    return cash_flow_panel(tm, bronze_from_source(spark, source_dir, "bank_account"))
+    ledger = bronze_from_source(spark, source_dir, "trans")
+    accounts = bronze_from_source(spark, source_dir, "bank_account")
+    return cash_flow_panel(transaction_model_from(ledger), accounts, ledger=ledger).select(*CASH_FLOW_COLUMNS)
 
 
 def account_month_spine(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -117,9 +117,13 @@ ACCOUNT_MONTHLY_PROFILE_SQL = profile_sql()
 PROFILE_CASH_WITHDRAWALS_AS_DEBITS_SQL = profile_sql(("debit", "cash withdrawal"))
 PROFILE_FULL_CALENDAR_SQL = profile_sql(gap_free=True)
 
-ACCOUNT_MONTH_CASH_FLOW_SQL = cash_flow_panel_sql(
+_PANEL_SQL = cash_flow_panel_sql(
     transaction_model_sql(), f"SELECT account_id, date FROM ({BRONZE_SQL['bank_account']})"
 )
+ACCOUNT_MONTH_CASH_FLOW_SQL = f"""
+SELECT account_id, month, total_credits, total_debits, net_cash_flow, transaction_count, end_of_month_balance
+FROM ({_PANEL_SQL})
+"""
 
 MONTH_END_BALANCE_SQL = month_end_sql(transaction_model_sql())
 

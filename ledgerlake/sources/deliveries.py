@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.specs import DELIVERY, LANDED_AT, spec
 
 TEXT_SUFFIXES = (".csv", ".csv.gz", ".txt", ".txt.gz")
+# Words for a missing value in a numeric cell; in text columns they stay as they are.
+MISSING = ("", "NA", "N/A", "n/a", "<NA>", "#N/A", "#NA", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan")
 
 
 def read_delivery_file(
@@ -36,6 +39,7 @@ def read_delivery_file(
             spark.read.option("sep", ";")
             .option("header", True)
             .option("quote", '"')
+            .option("escape", '"')
             .option("inferSchema", False)
             .option("nullValue", None)
             .option("emptyValue", "")
@@ -49,7 +53,10 @@ def read_delivery_file(
     cols = []
     for name in df.columns:
         if name in declared.fieldNames():
-            cols.append(F.col(name).cast(declared[name].dataType).alias(name))
+            value, kind = F.col(name), declared[name].dataType
+            if isinstance(kind, T.NumericType) and df.schema[name].dataType == T.StringType():
+                value = F.when(~F.trim(value).isin(*MISSING), value)
+            cols.append(value.cast(kind).alias(name))
         elif name not in (DELIVERY, LANDED_AT):
             cols.append(F.col(name))
     return df.select(

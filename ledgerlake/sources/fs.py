@@ -28,6 +28,14 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def child_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Names of the files in ``path`` and their modification times (milliseconds)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted((s.getPath().getName(), s.getModificationTime()) for s in fs.listStatus(p) if s.isFile())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (replacing one that exists)."""
     p, fs = _fs(spark, path)

@@ -11,6 +11,7 @@ tells a complete landing from a half-written one.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from ledgerlake.specs import DELIVERY, LANDED_AT
 
 PREFIX = f"{DELIVERY}="
 LANDED_MARKER = "_LANDED"
+# Characters that partition folder names hold in escaped form.
+ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
 
 
 @dataclass(frozen=True)
@@ -31,13 +34,18 @@ class Landing:
     written: bool
 
 
+def delivery_folder(delivery: str) -> str:
+    """The folder name Spark gives the partition of a label (special characters escaped)."""
+    return PREFIX + "".join(f"%{ord(c):02X}" if c in ESCAPED or ord(c) < 32 else c for c in delivery)
+
+
 def delivery_path(lake: Lake, table: str, delivery: str) -> str:
-    return f"{lake.path('raw', table)}/{PREFIX}{delivery}"
+    return f"{lake.path('raw', table)}/{delivery_folder(delivery)}"
 
 
 def landed_deliveries(spark: SparkSession, lake: Lake, table: str) -> list[str]:
     """Labels whose landing finished (a half-written folder does not count)."""
-    labels = [d[len(PREFIX):] for d in fs.child_dirs(spark, lake.path("raw", table)) if d.startswith(PREFIX)]
+    labels = [unquote(d[len(PREFIX):]) for d in fs.child_dirs(spark, lake.path("raw", table)) if d.startswith(PREFIX)]
     return [lb for lb in labels if fs.exists(spark, f"{delivery_path(lake, table, lb)}/{LANDED_MARKER}")]
 
 
@@ -64,6 +72,10 @@ def land(
     labels = deliveries if deliveries is not None else deliveries_in_order(rows)
     already = set() if force else set(landed_deliveries(spark, lake, table))
     todo = [lb for lb in labels if lb not in already]
+    if todo and deliveries is not None:
+        # A label without rows has not been delivered for this table, and must not count as landed.
+        held = {r[DELIVERY] for r in rows.where(F.col(DELIVERY).isin(todo)).select(DELIVERY).distinct().collect()}
+        todo = [lb for lb in todo if lb in held]
     if todo:
         (
             rows.where(F.col(DELIVERY).isin(todo))

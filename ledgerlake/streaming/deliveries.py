@@ -38,6 +38,8 @@ BATCH = "batch"
 # a year folder per batch keeps the file count low).
 YEAR = "_year"
 PRUNE_BY = {"trans": "date"}
+# Files are read however old they are: a copied raw area keeps its old timestamps.
+MAX_FILE_AGE = "36500d"
 
 
 def raw_stream_schema(table: str) -> T.StructType:
@@ -50,7 +52,7 @@ def raw_stream_schema(table: str) -> T.StructType:
 
 def read_raw_stream(spark: SparkSession, lake: Lake, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw area of ``table`` as a file stream, oldest files first."""
-    reader = spark.readStream.schema(raw_stream_schema(table)).option("latestFirst", "false")
+    reader = spark.readStream.schema(raw_stream_schema(table)).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(lake.path("raw", table))

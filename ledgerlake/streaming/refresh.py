@@ -13,11 +13,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleaning import clean_rows
 from ledgerlake.sources.lake import Lake
-from ledgerlake.sources.raw import delivery_path
+from ledgerlake.sources.raw import delivery_folder, delivery_path
 from ledgerlake.specs import DELIVERY, spec
 
 
@@ -40,7 +39,7 @@ class DeliveryReplacer:
             landed = spark.read.parquet(delivery_path(self.lake, self.table, label))
             rows = clean_rows(landed, spec(self.table)).distinct()
             rows.write.mode("overwrite").parquet(
-                f"{by_delivery_path(self.lake, self.table)}/{DELIVERY}={label}"
+                f"{by_delivery_path(self.lake, self.table)}/{delivery_folder(label)}"
             )
 
 
@@ -48,7 +47,3 @@ def refreshed_bronze(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
     """Distinct cleaned rows over the current content of every delivery."""
     rows = spark.read.parquet(by_delivery_path(lake, table))
     return rows.select(*spec(table).bronze_columns).distinct()
-
-
-def delivery_labels(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
-    return spark.read.parquet(by_delivery_path(lake, table)).select(F.col(DELIVERY)).distinct()

@@ -68,16 +68,16 @@ def test_compressed_text_delivery(spark):
     path = os.path.join(folder, "loan.csv.gz")
     # Made-up loan rows in the bank's text format; the second delivery adds nothing new.
     text = ('"loan_id";"account_id";"date";"amount";"duration";"payments";"status"\r\n'
-            '1;10;"930705";96396.0;12;8033.0;"B"\r\n'
-            '2;11;"931109";165960.0;36;4610.0;""\r\n')
+            '1;10;"950214";24000.0;24;1000.0;"B"\r\n'
+            '2;11;"970830";7200.0;12;NA;""\r\n')
     with gzip.open(path, "wt", newline="") as fh:
         fh.write(text)
     lake = scratch_lake(spark, "test-gzip")
     rows = read_delivery_file(spark, path, "loan", "V9", "1999-04-01 00:00:00")
     land(spark, lake, "loan", rows)
     got = {r.loan_id: r for r in bronze_table(spark, lake, "loan").collect()}
-    assert str(got[1].date) == "1993-07-05" and got[2].status == "none"
-    assert float(got[2].payments) == 4610.0
+    assert str(got[1].date) == "1995-02-14" and got[2].status == "none"
+    assert got[2].payments is None
 
 
 class FailOnce:
@@ -129,3 +129,42 @@ def test_flow_totals_survive_a_replayed_batch(spark, small_dir):
     cols = ["account_id", "month", "total_credits", "total_debits", "net_cash_flow", "transaction_count"]
     expected = monthly_measures(bronze_from_source(spark, small_dir, "trans")).select(*cols)
     assert rows_of(flows.current(spark).select(*cols)) == rows_of(expected)
+
+
+def test_label_with_special_characters_lands_whole(spark, small_dir):
+    lake = scratch_lake(spark, "test-label")
+    rows = read_source(spark, small_dir, "loan").withColumn("delivery", F.when(
+        F.col("delivery") == "V1", "1999-02-01 02:15").otherwise(F.col("delivery")))
+    land(spark, lake, "loan", rows)
+    assert "1999-02-01 02:15" in landed_deliveries(spark, lake, "loan")
+    assert read_raw(spark, lake, "loan").count() == rows.count()
+
+
+def test_delivery_without_rows_is_not_landed(spark, small_dir):
+    lake = scratch_lake(spark, "test-empty-delivery")
+    rows = read_source(spark, small_dir, "district")
+    land(spark, lake, "district", rows, deliveries=["V1", "V2", "V3"])
+    assert set(landed_deliveries(spark, lake, "district")) == {"V1", "V2"}
+
+
+def test_stream_reads_files_with_old_timestamps(spark, small_dir):
+    lake = scratch_lake(spark, "test-old-files")
+    rows = read_source(spark, small_dir, "loan")
+    land(spark, lake, "loan", rows)
+    for folder, _, names in os.walk(delivery_path(lake, "loan", "V1").removeprefix("file:")):
+        for name in names:
+            os.utime(os.path.join(folder, name), (0, 86_400))
+    run_until_caught_up(spark, lake, "loan", BronzeAppender(lake, "loan"), "bronze_loan")
+    assert rows_of(bronze_from_stream(spark, lake, "loan")) == rows_of(bronze_from_source(spark, small_dir, "loan"))
+
+
+def test_text_deliveries_reach_bronze(spark, tmp_path):
+    # Invented loans; the second delivery brings a new column and a doubled quote.
+    head = '"loan_id";"account_id";"date";"amount";"duration";"payments";"status"'
+    (tmp_path / "loan.V1.csv").write_text(head + '\n7;70;"960101";1200;12;100;"A"\n')
+    with gzip.open(tmp_path / "loan.V2.csv.gz", "wt") as fh:
+        fh.write(head + ';"note"\n8;80;"960202";2400;12;200;"C";"say ""hi""; there"\n')
+    raw = read_source(spark, str(tmp_path), "loan")
+    assert {(r.loan_id, r.delivery, r.note) for r in raw.collect()} == {
+        (7, "V1", None), (8, "V2", 'say "hi"; there')}
+    assert bronze_from_source(spark, str(tmp_path), "loan").count() == 2
