@@ -30,7 +30,7 @@ END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TEXT_BYTES_PER_FILE = 16 << 20
 # A worker remembers the ids of so many words, twice: the latest, and those before them.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 
 # No token spans the place before a single space that a visible character follows.
 WORD_START = re.compile(r" (?=[^\s]|[\x1c-\x1f])")
