@@ -62,9 +62,9 @@ class Rows:
 
     def __init__(self, ids: list[np.ndarray], values: list[np.ndarray]):
         self.n = len(ids)
-        self.ids = np.concatenate([*ids, np.empty(0, np.int64)]).astype(np.int64)
-        self.values = np.concatenate([*values, np.empty(0)])
-        self.of = np.repeat(np.arange(self.n), [len(x) for x in ids])
+        self.ids = np.concatenate([*ids, np.empty(0, np.int32)], dtype=np.int32, casting="same_kind")
+        self.values = np.concatenate([*values, np.empty(0, np.float32)], dtype=np.float32, casting="same_kind")
+        self.of = np.repeat(np.arange(self.n, dtype=np.int32), np.array([len(x) for x in ids], np.int64))
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.of, self.values * weights[self.ids], self.n)
