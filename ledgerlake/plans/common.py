@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.cleaning import bronze_rows
+from ledgerlake.operators.cleaning import bronze_rows, clean_rows
+from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.session import run_folder
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.tables import read_source
@@ -21,6 +22,13 @@ def bronze_from_source(spark: SparkSession, source_dir: str, table: str) -> Data
     return bronze_rows(read_source(spark, source_dir, table), spec(table))
 
 
+def current_from_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """The current row of every key of ``table``, from its latest delivery."""
+    s = spec(table)
+    cleaned = clean_rows(read_source(spark, source_dir, table), s, keep_lineage=True)
+    return latest_per_key(cleaned, s.key, s.bronze_columns).select(*s.bronze_columns)
+
+
 def publish(spark: SparkSession, df: DataFrame, lake: Lake, layer: str, table: str,
             sort_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a layer table and return the stored rows."""

@@ -95,3 +95,4 @@ LOAN_LATEST_SQL = _latest_sql("loan")
 ACCOUNT_LATEST_SQL = _latest_sql("bank_account")
 DISTRICT_LATEST_SQL = _latest_sql("district")
 TRANS_LATEST_UPSERT_SQL = _latest_sql("trans")
+STANDING_ORDER_LATEST_SQL = _latest_sql("standing_order")

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_start
-from ledgerlake.operators.cleaning import clean_rows
 from ledgerlake.operators.joins import checked_broadcast
-from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.operators.panel import opening_months
 from ledgerlake.operators.quality import (
     carried_columns,
@@ -21,7 +19,7 @@ from ledgerlake.operators.quality import (
 )
 from ledgerlake.operators.quantiles import exact_median, join_on_groups
 from ledgerlake.plans.bronze import BRONZE_SQL, cleaned_rows_sql
-from ledgerlake.plans.common import bronze_from_source, publish, scratch_lake
+from ledgerlake.plans.common import bronze_from_source, current_from_source, publish, scratch_lake
 from ledgerlake.plans.gold import account_month_cash_flow, stored_profile
 from ledgerlake.plans.gold_sql import (
     ACCOUNT_MONTH_CASH_FLOW_SQL,
@@ -405,11 +403,7 @@ def standing_order_commitments(spark: SparkSession, source_dir: str) -> DataFram
     Uses the current row of every order (its latest delivery), so a corrected
     amount replaces the old one; orders of unknown accounts are kept.
     """
-    s = spec("standing_order")
-    orders = latest_per_key(
-        clean_rows(read_source(spark, source_dir, "standing_order"), s, keep_lineage=True),
-        s.key, s.bronze_columns,
-    )
+    orders = current_from_source(spark, source_dir, "standing_order")
     return orders.groupBy("account_id", F.col("k_symbol").alias("purpose")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("amount").cast("decimal(18,2)").alias("monthly_amount"),
