@@ -43,6 +43,16 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
         df = spark.read.parquet(source_path(source_dir, table))
     else:
         df = read_text_deliveries(spark, source_dir, table)
+    return in_declared_order(df, table)
+
+
+def read_resent(spark: SparkSession, source_dir: str, table: str) -> DataFrame | None:
+    """Deliveries of ``table`` that the bank sent again under their old labels, if there are any."""
+    path = source_path(source_dir, f"{table}_resent")
+    return in_declared_order(spark.read.parquet(path), table) if fs.exists(spark, path) else None
+
+
+def in_declared_order(df: DataFrame, table: str) -> DataFrame:
     declared = [c for c in spec(table).raw_columns if c in df.columns]
     extra = [c for c in df.columns if c not in declared and c not in LINEAGE_COLUMNS]
     return df.select(*declared, *extra, *LINEAGE_COLUMNS)

@@ -10,20 +10,21 @@ also shows that stops and restarts neither lose nor repeat rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.plans.common import scratch_lake
+from ledgerlake.plans.common import bronze_from_source, scratch_lake
 from ledgerlake.plans.gold_sql import monthly_measures_sql
-from ledgerlake.plans.bronze import BRONZE_SQL
+from ledgerlake.plans.bronze import BRONZE_SQL, cleaned_rows_sql
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.raw import land
-from ledgerlake.sources.tables import read_source
-from ledgerlake.specs import DELIVERY, LANDED_AT, TABLES
+from ledgerlake.sources.tables import read_resent, read_source
+from ledgerlake.specs import DELIVERY, LANDED_AT, TABLES, spec
 from ledgerlake.streaming.deliveries import BronzeAppender, bronze_from_stream, run_until_caught_up
 from ledgerlake.streaming.derived import ClosingFlagRefresher, MonthlyFlowDeltas
-from ledgerlake.streaming.refresh import DeliveryReplacer, refreshed_bronze
+from ledgerlake.streaming.refresh import DeliveryReplacer, refresh_changes, refreshed_bronze
 
 # Files per micro-batch: bounds the work of one batch when many files arrive at once.
 FILES_PER_BATCH = 1000
@@ -103,25 +104,24 @@ def stream_daily_closing_flags(spark: SparkSession, source_dir: str) -> DataFram
     return flags.current(spark)
 
 
-def stream_with_refresh(
-    spark: SparkSession, lake: Lake, source_dir: str, table: str, resend: DataFrame | None = None
-) -> DataFrame:
-    """Stream ``table``'s deliveries into per-delivery bronze; then, when ``resend`` is given
-    (rows of one or more deliveries sent again under their labels), land it with a forced
-    refresh and let the stream replace those deliveries' rows."""
-    handler = DeliveryReplacer(lake, table)
-    name = f"bronze_{table}_refresh"
-    replay_deliveries(spark, lake, source_dir, [table],
-                      lambda _: _catch_up(spark, lake, table, handler, name))
-    if resend is not None:
-        land(spark, lake, table, resend, force=True)
-        _catch_up(spark, lake, table, handler, name)
-    return refreshed_bronze(spark, lake, table)
+def stream_forced_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream all tables into bronze, then let deliveries sent again replace their earlier rows.
 
+    Returns per table its final bronze rows, and the rows removed and added by the refresh.
+    """
+    lake = scratch_lake(spark, "stream-refresh")
 
-def stream_forced_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ledger deliveries streamed into bronze with per-delivery replacement."""
-    return stream_with_refresh(spark, scratch_lake(spark, "stream-refresh"), source_dir, "trans")
+    def catch_up(tables: Iterable[str]) -> None:
+        for t in tables:
+            _catch_up(spark, lake, t, DeliveryReplacer(lake, t), f"bronze_{t}_refresh")
+
+    replay_deliveries(spark, lake, source_dir, TABLES, lambda _: catch_up(TABLES))
+    again = {t: rows for t in TABLES if (rows := read_resent(spark, source_dir, t)) is not None}
+    for t, rows in again.items():
+        land(spark, lake, t, rows, force=True)
+    catch_up(again)
+    return reduce(DataFrame.unionByName, [
+        refresh_changes(bronze_from_source(spark, source_dir, t), refreshed_bronze(spark, lake, t), t) for t in TABLES])
 
 
 # --- The same results in SQL, over the source tables -------------------------
@@ -130,3 +130,18 @@ STREAM_ACCOUNT_MONTH_FLOWS_SQL = f"""
 SELECT account_id, month, total_credits, total_debits, net_cash_flow, transaction_count
 FROM ({monthly_measures_sql(BRONZE_SQL['trans'])})
 """
+
+
+def _forced_refresh_sql(table: str) -> str:
+    """Every table but the dispositions has one delivery sent again."""
+    stands = table if table == "disp" else (
+        f"(SELECT * FROM {table} WHERE delivery NOT IN (SELECT delivery FROM {table}_resent)"
+        f" UNION ALL BY NAME SELECT * FROM {table}_resent)")
+    before = BRONZE_SQL[table]
+    after = f"SELECT DISTINCT {', '.join(spec(table).bronze_columns)} FROM ({cleaned_rows_sql(table, stands)})"
+    return f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM ({after})) AS row_count,
+  (SELECT count(*) FROM (({before}) EXCEPT ({after}))) AS removed_rows,
+  (SELECT count(*) FROM (({after}) EXCEPT ({before}))) AS added_rows"""
+
+
+STREAM_FORCED_REFRESH_SQL = " UNION ALL ".join(_forced_refresh_sql(t) for t in TABLES)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators.cleaning import clean_rows
 from ledgerlake.sources.lake import Lake
@@ -47,3 +48,14 @@ def refreshed_bronze(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
     """Distinct cleaned rows over the current content of every delivery."""
     rows = spark.read.parquet(by_delivery_path(lake, table))
     return rows.select(*spec(table).bronze_columns).distinct()
+
+
+def refresh_changes(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
+    """One row: how many distinct rows ``after`` holds, and how many left or joined since ``before``."""
+    columns = spec(table).bronze_columns
+    sides = before.select(*columns, F.lit(1).alias("held")).unionByName(after.select(*columns, F.lit(2).alias("held")))
+    return sides.groupBy(*columns).agg(F.sum("held").alias("held")).agg(
+        F.count_if(F.col("held") >= 2).alias("row_count"),
+        F.count_if(F.col("held") == 1).alias("removed_rows"),
+        F.count_if(F.col("held") == 2).alias("added_rows"),
+    ).select(F.lit(table).alias("table_name"), "row_count", "removed_rows", "added_rows")
