@@ -29,11 +29,11 @@ from ledgerlake.operators.joins import checked_broadcast
 
 WORDS = 5
 PERCENT = 80
-BAND_ROWS = 3
+BAND_ROWS = 2
 # The chance that a pair exactly at the threshold has no band in common, per collection.
 MISS = 3e-4
 # Bands of all that two sets must share to be put in one family.
-SHARED_BANDS = 3
+SHARED_BANDS = 4
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1_000_000
 
