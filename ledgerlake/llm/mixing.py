@@ -2,7 +2,8 @@
 
 The corpus is summed to cells (source x language x topic).  Raking scales the
 cells' token weights until every marginal equals its target; a document is then
-sampled with the ratio of its cell's raked weight to its cell's tokens.
+sampled with the ratio of its cell's raked weight to its cell's tokens.  Cells too
+scarce for their weight are taken whole.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ TEMPERATURES = {"source": 0.8, "lang": 0.9, "topic": 1.0}
 TOLERANCE = 1e-3
 ROUNDS_PER_STEP = 4
 MAX_STEPS = 10
+# Cells with this share of all tokens may fall short of their targets rather than limit the sample.
+SCARCE = 0.01
 
 
 def topic_of(text: Column) -> Column:
@@ -72,19 +75,42 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     return fitted.drop(*[f"{n}_share" for n in targets])
 
 
-def sampling_rates(cells: DataFrame, sample_tokens: int | None = None) -> DataFrame:
-    """Turn raked weights into sampling probabilities (dimensions, ``rate``).
+def left_over(target: DataFrame, per_weight: float, full: DataFrame, rest: DataFrame) -> DataFrame:
+    """Target shares for the cells of ``rest``: what the tokens of ``full`` leave open of each value."""
+    name = target.columns[0]
+    open_ = (target.select(name, (F.col("share") * per_weight).alias("open"))
+             .unionByName(full.select(name, (-F.col("tokens")).cast("double").alias("open")))
+             .groupBy(name).agg(F.greatest(F.sum("open"), F.lit(0.0)).alias("open")))
+    present = rest.select(F.col(name).alias("of")).distinct()
+    return open_.join(present, open_[name].eqNullSafe(present["of"]), "left_semi").select(
+        name, (F.col("open") / F.sum("open").over(Window.partitionBy(F.lit(0)))).alias("share"))
 
-    Rates keep the weights' proportions exactly.  The largest rate is 1, so the
-    sample is as large as sampling without repeats allows, or ``sample_tokens``
-    tokens in expectation if that is less.
+
+def sampling_rates(cells: DataFrame, targets: dict[str, DataFrame], sample_tokens: int | None = None) -> DataFrame:
+    """Sampling probabilities (dimensions, ``rate``) that bring the cells to the targets.
+
+    The sample is as large as sampling without repeats allows for all but the scarcest
+    cells, which hold ``SCARCE`` of the tokens at most, or ``sample_tokens`` tokens in
+    expectation if that is less.  Scarce cells are taken whole, and the others are raked
+    again to what those leave open of the targets, so no small cell shrinks the sample.
     """
-    ratio = F.col("weight") / F.col("tokens")
-    limits = cells.agg(F.max(ratio).alias("top"), F.sum("weight").alias("all")).first()
-    scale = 1 / limits["top"] if limits["top"] else 0.0
+    fitted, ratio = rake(cells, targets), F.col("weight") / F.col("tokens")
+    limits = fitted.where("weight > 0").agg(
+        F.percentile(ratio, F.lit(1 - SCARCE), F.col("tokens")).alias("top"), F.sum("weight").alias("all")).first()
+    per_weight = 1 / limits["top"] if limits["top"] else 0.0
     if sample_tokens is not None and limits["all"]:
-        scale = min(scale, sample_tokens / limits["all"])
-    return cells.select(*DIMENSIONS, F.least(ratio * scale, F.lit(1.0)).alias("rate"))
+        per_weight = min(per_weight, sample_tokens / limits["all"])
+    size, scale, full = per_weight * (limits["all"] or 0.0), per_weight, fitted.limit(0)
+    for _ in range(MAX_STEPS):
+        over = ratio * scale > 1 + TOLERANCE
+        if fitted.where(over).isEmpty():
+            break
+        full, rest = full.unionByName(fitted.where(over)), fitted.where(~over).drop("weight")
+        fitted = rake(rest, {name: left_over(target, per_weight, full, rest) for name, target in targets.items()})
+        sums = fitted.agg(F.sum("weight")).first()[0]
+        scale = max(0.0, size - full.agg(F.sum("tokens")).first()[0]) / sums if sums else 0.0
+    return fitted.select(*DIMENSIONS, F.least(ratio * scale, F.lit(1.0)).alias("rate")).unionByName(
+        full.select(*DIMENSIONS, F.lit(1.0).alias("rate")))
 
 
 def mixed(docs: DataFrame, temperatures: dict[str, float] = TEMPERATURES, seed: int = 23,
@@ -100,7 +126,7 @@ def mixed(docs: DataFrame, temperatures: dict[str, float] = TEMPERATURES, seed:
                "tokens": tokens_of(docs["text"])}
     cells = stored(docs.select(*[c.alias(n) for n, c in columns.items()])
                    .groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mix-cells")
-    rates = sampling_rates(rake(cells, {d: tempered_shares(cells, d, temperatures[d]) for d in DIMENSIONS}), sample_tokens)
+    rates = sampling_rates(cells, {d: tempered_shares(cells, d, temperatures[d]) for d in DIMENSIONS}, sample_tokens)
     rates = checked_broadcast(rates.select(*[F.col(d).alias(f"of_{d}") for d in DIMENSIONS], "rate"))
     same = reduce(lambda a, b: a & b, [F.col(d).eqNullSafe(F.col(f"of_{d}")) for d in DIMENSIONS])
     return (with_row(docs, **columns).join(rates, same)

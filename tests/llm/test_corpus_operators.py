@@ -88,6 +88,20 @@ def test_mixture_keeps_columns_and_copes_with_odd_rows(docs, none):
     assert mixing.mixed(none).count() == 0
 
 
+def test_a_stray_source_does_not_shrink_the_mixture(spark):
+    rows = [(i, "word " * 99, "en" if i % 3 else "de", "a" if i % 4 else "b") for i in range(4000)]
+    stray = [(4000, "word " * 49, "en", "stray"), (4001, "word", None, None)]
+    docs = spark.createDataFrame([*rows, *stray], "doc_id long, text string, lang string, source string")
+    got = mixing.mixed(docs).groupBy("source", "lang").agg(
+        F.sum(F.col("tokens") * F.col("rate")).alias("drawn"), F.sum("tokens").alias("tokens"), F.max("rate").alias("rate"))
+    cells = {(r["source"], r["lang"]): r for r in got.collect()}
+    assert cells["stray", "en"]["rate"] == cells[None, None]["rate"] == 1.0
+    assert sum(r["drawn"] for r in cells.values()) > 0.8 * sum(r["tokens"] for r in cells.values())
+    for at, often, seldom, odds in ((0, "a", "b", 3 ** 0.8), (1, "en", "de", 2 ** 0.9)):
+        drawn = {v: sum(r["drawn"] for k, r in cells.items() if k[at] == v) for v in (often, seldom)}
+        assert drawn[often] / drawn[seldom] == pytest.approx(odds, rel=5e-3)
+
+
 def without_repeats(rows: list[tuple], length: int) -> set[tuple]:
     words = [(r[0], re.findall(r"[^\x20\x09-\x0D]+", r[1] or "")) for r in rows]
     first: dict[tuple, int] = {}
