@@ -32,6 +32,7 @@ KINDS = {
 SIGNS = {"email": "@", "phone": "+"}
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 SPACES = r"[\x20\x09-\x0D]+"
+SPAN = "struct<kind: string, start: bigint, end: bigint, value: string>"
 
 # A term is read within so many characters of a protected value.
 NEAR_CHARS = 80
@@ -74,49 +75,73 @@ def check_of(kind: str) -> Callable[[Column], Column]:
 def placed(between: Column, values: Column, kind: Column | str) -> Column:
     """Spans of the ``values`` that a pattern found, from the texts ``between`` them.
 
-    A span has kind, start, end (code points, end exclusive), value and the text before it.
+    A span has kind, start, end (code points, end exclusive) and value.
     """
     kind = F.lit(kind) if isinstance(kind, str) else kind
     steps = F.zip_with(between, values, lambda a, b: F.struct(a.alias("before"), b.alias("value")))
-    span = "struct<kind: string, start: bigint, end: bigint, value: string, before: string>"
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
     def add(done: Column, step: Column) -> Column:
         begin = done["at"] + F.length(step["before"])
         end = begin + F.coalesce(F.length(step["value"]), F.lit(0))
-        one = F.struct(kind.alias("kind"), begin.alias("start"), end.alias("end"), step["value"].alias("value"),
-                       F.substring(step["before"], -NEAR_CHARS, NEAR_CHARS).alias("before")).cast(span)
+        one = F.struct(kind.alias("kind"), begin.alias("start"), end.alias("end"), step["value"].alias("value")).cast(SPAN)
         return F.struct(end.alias("at"), F.when(step["value"].isNull(), done["spans"])
                         .otherwise(F.concat(done["spans"], F.array(one))).alias("spans"))
 
     return F.aggregate(steps, start, add, lambda done: done["spans"])
 
 
+def words_near(pieces: Column, span: Column) -> Column:
+    """The distinct words that lie within NEAR_CHARS before or after a span.
+
+    ``pieces`` are the text cut every NEAR_CHARS + 1 characters, so each side is read from
+    two of them.  What touches the value is part of its mark-up.
+    """
+    size = NEAR_CHARS + 1
+
+    def piece(place: Column, step: int) -> Column:
+        return F.coalesce(F.get(pieces, F.floor(place / size).cast("int") + step), F.lit(""))
+
+    def within(place: Column) -> Column:
+        return (place % size).cast("int")
+
+    before = F.concat(F.substr(piece(span["start"], -1), within(span["start"]) + 1),
+                      F.left(piece(span["start"], 0), within(span["start"])))
+    after = F.concat(F.substr(piece(span["end"], 0), within(span["end"]) + 1),
+                     F.left(piece(span["end"], 1), within(span["end"])))
+
+    def whole(side: Column, first: int) -> Column:
+        # A side with more than NEAR_CHARS characters ends in a word that reaches further.
+        words = F.split(side, SPACES, -1)
+        cut = F.when(F.length(side) > NEAR_CHARS, 1).otherwise(0)
+        return F.slice(words, F.lit(2) if first else cut + 1, F.greatest(F.size(words) - 1 - cut, F.lit(0)))
+
+    return F.array_remove(F.array_distinct(F.concat(whole(before, 0), whole(after, 1))), "")
+
+
 def direct_identifiers(docs: DataFrame) -> DataFrame:
-    """doc_id, text_id (a hash of the text) and the spans of all valid direct identifiers."""
+    """doc_id, text_id (a hash of the text), the spans of all valid direct identifiers and the words near each."""
     text = F.coalesce(docs["text"], F.lit(""))
     parts = []
     for kind, pattern in KINDS.items():
         likely = text.contains(SIGNS[kind]) if kind in SIGNS else text.rlike("[0-9]")
         parts += [F.when(likely, F.split(text, pattern, -1)).alias(f"between_{kind}"),
                   F.when(likely, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).alias(f"found_{kind}")]
-    found = docs.select(docs["doc_id"], F.xxhash64(text).alias("text_id"), *parts)
+    found = docs.select(docs["doc_id"], text.alias("text"), F.xxhash64(text).alias("text_id"), *parts)
     spans = [F.when(F.size(f"found_{k}") > 0, F.filter(
         placed(F.col(f"between_{k}"), F.col(f"found_{k}"), k), check_of(k))) for k in KINDS]
-    empty = F.array().cast("array<struct<kind: string, start: bigint, end: bigint, value: string, before: string>>")
-    return found.select("doc_id", "text_id", F.concat(*[F.coalesce(s, empty) for s in spans]).alias("spans"))
-
-
-def terms_of(text: Column) -> Column:
-    return F.filter(F.array_distinct(F.split(text, SPACES)), lambda t: t.rlike(TERM))
+    empty = F.array().cast(f"array<{SPAN}>")
+    found = found.select("doc_id", "text_id", "text", F.concat(*[F.coalesce(s, empty) for s in spans]).alias("spans"))
+    pieces = F.when(F.size("spans") > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{NEAR_CHARS + 1}}}"), F.lit(0)))
+    return found.withColumn("pieces", pieces).select(
+        "doc_id", "text_id", "spans", F.transform("spans", lambda s: words_near(F.col("pieces"), s)).alias("near"))
 
 
 def revealing_terms(docs: DataFrame, identified: DataFrame, n_docs: int) -> DataFrame:
     """(term, removed): terms that disclose some protected value beyond the limits."""
-    near = (identified.select("doc_id", F.explode("spans").alias("s"))
-            .select("doc_id", F.col("s.value").alias("value"),
-                    # The first word may be cut off; what touches the value is part of its mark-up.
-                    F.explode(terms_of(F.regexp_extract("s.before", r"^\S*\s(.*)\s\S*$", 1))).alias("term")).distinct())
+    near = (identified.select("doc_id", F.explode(F.arrays_zip("spans", "near")).alias("s"))
+            .select("doc_id", F.col("s.spans.value").alias("value"), F.explode("s.near").alias("term"))
+            .where(F.col("term").rlike(TERM)).distinct())
     # Documents with the term are at least those that have it near any value, which rules
     # common words out before the corpus is searched for the rest.
     anywhere = near.select("doc_id", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("near_any"))
@@ -164,7 +189,7 @@ def private_spans(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     identified = stored(direct_identifiers(docs), "identifiers")
     terms = stored(revealing_terms(docs, identified, identified.count()), "terms")
-    return identified.join(term_spans(docs, terms), ["doc_id", "text_id"], "left")
+    return identified.drop("near").join(term_spans(docs, terms), ["doc_id", "text_id"], "left")
 
 
 def sanitised(text: Column, spans: Column) -> Column:

@@ -270,6 +270,27 @@ def test_private_data(spark):
     assert private_data.private_spans(docs.limit(0)).count() == 0
 
 
+def test_terms_are_read_on_both_sides_of_a_value(spark):
+    # Names, addresses and numbers are invented.
+    signature = "quirrel\nfrom the\nzor@ship.example.org\n12 34 captain\nzorblax"
+    rows = [(i, f"{text(200 + i, 30)}\n{signature}\n{text(300 + i, 30)}") for i in range(5)]
+    rows += [(10 + i, f"{text(400 + i, 20)} from the captain") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = private_data.private_spans(docs).where("doc_id < 5").collect()
+    assert all({"quirrel", "zorblax"} <= {s["value"] for s in r["terms"]} for r in got)
+    assert all({"from", "the", "captain"}.isdisjoint(s["value"] for s in r["terms"]) for r in got)
+
+
+def test_words_near_a_value_are_whole(spark):
+    # The addresses are invented.
+    rows = [(0, "x" * 9 + " " + "y" * 78 + " a@b.example " + "z" * 78 + " " + "w" * 9),
+            (1, "one\n<a@b.example>, two c@d.example"), (2, "é" * 200 + " in a@b.example"), (3, "none")]
+    got = private_data.direct_identifiers(spark.createDataFrame(rows, "doc_id long, text string"))
+    near = {r["doc_id"]: [set(n) for n in r["near"]] for r in got.collect()}
+    assert near == {0: [{"y" * 78, "z" * 78}], 1: [{"one", "two", "c@d.example"}, {"one", "<a@b.example>,", "two"}],
+                    2: [{"in"}], 3: []}
+
+
 def test_benchmark_items_are_found(spark, docs, none):
     item, other = text(30, 40), text(31, 25)
     words = item.split()
