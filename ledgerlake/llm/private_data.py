@@ -36,7 +36,6 @@ SPAN = "struct<kind: string, start: bigint, end: bigint, value: string>"
 
 # A term is read within so many characters of a protected value.
 NEAR_CHARS = 80
-TERM = r"^[^0-9@]{4,40}$"
 MIN_DOCUMENTS = 3
 MIN_BITS = 4.0
 GENERALISE_FROM = 0.5
@@ -140,8 +139,7 @@ def direct_identifiers(docs: DataFrame) -> DataFrame:
 def revealing_terms(docs: DataFrame, identified: DataFrame, n_docs: int) -> DataFrame:
     """(term, removed): terms that disclose some protected value beyond the limits."""
     near = (identified.select("doc_id", F.explode(F.arrays_zip("spans", "near")).alias("s"))
-            .select("doc_id", F.col("s.spans.value").alias("value"), F.explode("s.near").alias("term"))
-            .where(F.col("term").rlike(TERM)).distinct())
+            .select("doc_id", F.col("s.spans.value").alias("value"), F.explode("s.near").alias("term")).distinct())
     # Documents with the term are at least those that have it near any value, which rules
     # common words out before the corpus is searched for the rest.
     anywhere = near.select("doc_id", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("near_any"))
@@ -183,13 +181,15 @@ def private_spans(docs: DataFrame) -> DataFrame:
     """All spans to protect: doc_id, text_id, spans (direct identifiers) and terms.
 
     Spans have kind, start, end and value; terms are of kind general (to be
-    generalised) or removed.  Null texts count as empty and have no spans; equal rows get
+    generalised) or removed, and stand outside direct identifiers.  Null texts count as empty and have no spans; equal rows get
     equal spans.  Matches that fail their check are dropped and not tried again.
     """
     docs = docs.select("doc_id", "text")
     identified = stored(direct_identifiers(docs), "identifiers")
     terms = stored(revealing_terms(docs, identified, identified.count()), "terms")
-    return identified.drop("near").join(term_spans(docs, terms), ["doc_id", "text_id"], "left")
+    found = identified.drop("near").join(term_spans(docs, terms), ["doc_id", "text_id"], "left")
+    return found.withColumn("terms", F.filter("terms", lambda t: ~F.exists(
+        "spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

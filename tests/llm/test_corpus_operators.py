@@ -281,6 +281,17 @@ def test_terms_are_read_on_both_sides_of_a_value(spark):
     assert all({"from", "the", "captain"}.isdisjoint(s["value"] for s in r["terms"]) for r in got)
 
 
+def test_short_names_and_numbers_can_be_terms(spark):
+    # Names, addresses and numbers are invented.
+    rows = [(i, f"{text(200 + i, 30)} Kim 48213-7 <zor@ship.example.org> +1 (555) 010-9999 李 {text(300 + i, 30)}")
+            for i in range(5)]
+    rows += [(10 + i, text(400 + i, 20)) for i in range(100)]
+    docs = spark.createDataFrame([*rows, (200, "about 48213-7")], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in private_data.private_spans(docs).collect()}
+    assert [s["value"] for s in got[0]["terms"]] == ["Kim", "48213-7", "李"]
+    assert [s["value"] for s in got[200]["terms"]] == ["48213-7"]
+
+
 def test_words_near_a_value_are_whole(spark):
     # The addresses are invented.
     rows = [(0, "x" * 9 + " " + "y" * 78 + " a@b.example " + "z" * 78 + " " + "w" * 9),
