@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -100,21 +101,39 @@ def sketch(docs: DataFrame, words: int, bands: int) -> DataFrame:
 
 
 def families(classes: DataFrame, bands: int) -> DataFrame:
-    """(doc_id, family) of sets that some table and enough bands put together."""
+    """(doc_id, family) of sets that some table and enough bands put together.
+
+    A bucket of sets that all share enough bands with its smallest document is one
+    family.  The sets of any other bucket are dealt again by each further band, until
+    a bucket's own bands are enough; so no pair depends on which document leads.
+    """
+    of = classes.select("doc_id", "bands")
     left = F.posexplode(F.slice("bands", 1, bands))
     keys = (classes.select("doc_id", "bands", left.alias("i", "one"))
             .select("doc_id", "i", "one", F.posexplode(F.slice("bands", bands + 1, bands)).alias("j", "two"))
-            .select("doc_id", F.xxhash64("i", "one", "j", "two").alias("key")))
-    leaders = (keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-               .where("low < high"))
-    met = (keys.join(leaders, "key").select("doc_id", F.explode(F.array("low", "high")).alias("leader"))
-           .where("doc_id <> leader").distinct())
-    of = classes.select("doc_id", "bands")
+            .select("doc_id", "i", "j", F.lit(-1).alias("last"), F.xxhash64("i", "one", "j", "two").alias("key")))
     shared = sum(F.when(F.col("bands")[i] == F.col("leader_bands")[i], 1).otherwise(0) for i in range(2 * bands))
-    close = (met.join(of, "doc_id")
-             .join(of.select(F.col("doc_id").alias("leader"), F.col("bands").alias("leader_bands")), "leader")
-             .where(shared >= SHARED_BANDS).select("doc_id", "leader"))
-    found = components(close)
+    links = []
+    for held in range(2, SHARED_BANDS + 1):
+        leaders = (keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("high"))
+                   .where("leader < high").drop("high"))
+        met = stored(keys.join(leaders, "key"), "buckets")
+        pairs = stored(met.select("doc_id", "leader").where("doc_id <> leader").distinct().join(of, "doc_id")
+                       .join(of.select(F.col("doc_id").alias("leader"), F.col("bands").alias("leader_bands")), "leader")
+                       .select("doc_id", "leader", (shared >= SHARED_BANDS).alias("close")), "pairs")
+        links.append(pairs.where("close").select("doc_id", "leader"))
+        apart = pairs.where("not close").select("doc_id", "leader")
+        if held == SHARED_BANDS or apart.isEmpty():
+            break
+        mixed_keys = met.join(checked_broadcast(apart), ["doc_id", "leader"], "left_semi").select("key").distinct()
+        # Bands are added in ascending order, after the first of either collection, so each choice comes once.
+        more = F.posexplode("bands").alias("next", "band")
+        keys = (met.join(checked_broadcast(mixed_keys), "key", "left_semi").join(of, "doc_id")
+                .select("doc_id", "i", "j", "last", "key", more)
+                .where(F.col("next") > F.greatest("last", F.when(F.col("next") < bands, F.col("i"))
+                                                  .otherwise(F.col("j") + bands)))
+                .select("doc_id", "i", "j", F.col("next").alias("last"), F.xxhash64("key", "next", "band").alias("key")))
+    found = components(reduce(DataFrame.unionByName, links))
     return found.select(F.col("node").alias("doc_id"), F.col("root").alias("family")).unionByName(
         found.select(F.col("root").alias("doc_id"), F.col("root").alias("family")).distinct())
 

@@ -196,6 +196,15 @@ def test_large_families_are_compared_in_tiles(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got.collect()} == components_of(rows, 3, 85)
 
 
+def test_families_do_not_depend_on_who_leads_a_bucket(spark):
+    # Sets 5 and 6 share four bands; the first and last set of each of their buckets are unrelated ones.
+    rows = [(1, [1, 2, 10, 11, 5, 12, 13, 14]), (2, [1, 2, 20, 21, 22, 6, 23, 24]),
+            (5, [1, 2, 50, 51, 5, 6, 52, 53]), (6, [1, 2, 60, 61, 5, 6, 62, 63]),
+            (8, [1, 2, 80, 81, 5, 82, 83, 84]), (9, [1, 2, 90, 91, 92, 6, 93, 94])]
+    got = near_duplicates.families(spark.createDataFrame(rows, "doc_id long, bands array<long>"), 4).collect()
+    assert {r["doc_id"]: r["family"] for r in got} == {5: 5, 6: 5}
+
+
 def test_fingerprints_follow_edits(docs, none, rows):
     got = sketches.fingerprint_versions(docs).collect()
     assert len(got) == 11
