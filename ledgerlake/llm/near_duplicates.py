@@ -198,12 +198,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     Two documents are linked if ``100 * common >= percent * union`` of their shingle
     sets; component_id is the smallest doc_id that links reach.  Documents without
     words (null or empty texts too) have no shingles and are alone; rows that repeat
-    a doc_id get the same component each.
+    a doc_id get the same component each.  Rows without a doc_id never name a component.
     """
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"])
     bands = bands_for(percent)
     sketched = stored(sketch(docs, words, bands), "sketches")
-    same = sketched.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
+    same = sketched.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
         F.min(F.struct("doc_id", "n_shingles", "bands")).alias("x"))
     classes = stored(same.select("set_a", "set_b", "x.*"), "shingle-sets")
     roots = linked(docs, classes, bands, words, percent)

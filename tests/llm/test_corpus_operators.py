@@ -183,6 +183,14 @@ def test_near_duplicates_equal_brute_force(docs, none, rows):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
+def test_a_copy_without_id_does_not_part_the_others(spark):
+    words = text(9, 80).split()
+    near = " ".join([*words[:40], "changed", *words[41:]])
+    rows = [(None, " ".join(words)), (3, " ".join(words)), (4, " ".join(words)), (2, near), (None, text(12, 50)), (None, None)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in got) == [(0, 0), (0, 0), (0, 2), (2, 2), (3, 2), (4, 2)]
+
+
 def test_large_families_are_compared_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 10)
     base, rng = text(6, 100).split(), np.random.default_rng(8)
