@@ -47,7 +47,7 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         space = self.tokenizer.encode(" ").tokens[0][:1]
         self.starts_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith(space) for i in range(size)])
@@ -68,10 +68,15 @@ class WordTokenizer:
         data, edges = ids.tobytes(), [*(cuts * 4).tolist(), 4 * len(ids)]
         return [data[a:b] for a, b in zip(edges, edges[1:], strict=False)]
 
+    def words_of(self, text: str) -> list[str]:
+        """Parts that are encoded on their own; a text with the string of an added token is one part."""
+        if any(token in text for token in self.added):
+            return [text]
+        return WORD_START.split(text) if WIDE_SPACE.search(text) else text.split(" ")
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, and the end id, as little-endian 32-bit integers."""
-        split = [WORD_START.split(text) if WIDE_SPACE.search(text) else text.split(" ")
-                 for text in (t or "" for t in texts)]
+        split = [self.words_of(text or "") for text in texts]
         if len(self.cache) > CACHED_WORDS:
             self.older, self.cache = self.cache, {}
         known, older = self.cache, self.older

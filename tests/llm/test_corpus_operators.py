@@ -153,10 +153,9 @@ def test_words_are_encoded_as_in_whole_texts():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     plain, words = Tokenizer.from_file(path), token_files.WordTokenizer(path)
-    plain.encode_special_tokens = True
     rng = np.random.default_rng(7)
     parts = ["a", "Bc", " ", " ", "\n", " ", "\x1c", "é", "'s", "12", "!!", "<|endoftext|>", "日本", "\xa0"]
-    texts = ["".join(rng.choice(parts, rng.integers(0, 14))) for _ in range(3000)]
+    texts = ["a <|endoftext|> b", *("".join(rng.choice(parts, rng.integers(0, 14))) for _ in range(3000))]
     for got, want in zip(words.encode(texts), plain.encode_batch(texts, add_special_tokens=False), strict=True):
         assert np.frombuffer(got, "<u4").tolist() == [*want.ids, token_files.END_ID]
 
