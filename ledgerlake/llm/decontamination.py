@@ -7,8 +7,8 @@ join on blocks finds every such pair; the weighted similarity of the full shingl
 sets then decides.
 
 Only windows that can reach the wanted similarity are fingerprinted: they share most
-shingles with the item, in runs longer than half of the shortest item, so one shared
-shingle at every such step of the text gives away where the window begins.
+shingles with the item, so one shared shingle gives away where the window begins.  The
+text is looked up at steps short enough that more places fall in an item than edits can hide.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from ledgerlake.operators.joins import checked_broadcast
 WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 20
+# Places of a text that are looked up are at most so many words apart.
+LONGEST_STEP = 10
 SPACES = r"[\x20\x09-\x0D]+"
 # A shingle's hash carries its weight, the number of its letters, in the low bits.
 WEIGHT_BITS = (1 << 10) - 1
@@ -99,7 +101,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     items = stored(benchmark.select("item_id", words_of(F.col("text")).alias("words"))
                    .where(F.size("words") >= WORDS), "items")
     shortest = items.agg(F.min(F.size("words"))).first()[0] or WORDS
-    met = stored(windows(docs, items, max(1, (shortest - WORDS + 1) // 2)), "windows")
+    met = stored(windows(docs, items, min(LONGEST_STEP, max(1, (shortest - WORDS + 1) // 2))), "windows")
     per_doc = checked_broadcast(met.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("windows")))
     cut = (docs.join(per_doc, "doc_id").select("doc_id", words_of(F.col("text")).alias("words"), "windows")
            .select("doc_id", F.explode(F.transform("windows", lambda w: F.slice(

@@ -335,6 +335,14 @@ def test_benchmark_items_are_found(spark, docs, none):
     assert decontamination.benchmark_matches(held, benchmark.limit(0)).count() == 0
 
 
+def test_edits_half_an_item_apart_do_not_hide_it(spark):
+    words = text(36, 94).split()
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    words[2] = words[47] = "changed"
+    held = spark.createDataFrame([(100, " ".join(words))], "doc_id long, text string")
+    assert [r["item_id"] for r in decontamination.benchmark_matches(held, benchmark).collect()] == [1]
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     import corpus_pipeline
 
