@@ -103,9 +103,9 @@ def sketch(docs: DataFrame, words: int, bands: int) -> DataFrame:
 def families(classes: DataFrame, bands: int) -> DataFrame:
     """(doc_id, family) of sets that some table and enough bands put together.
 
-    A bucket of sets that all share enough bands with its smallest document is one
-    family.  The sets of any other bucket are dealt again by each further band, until
-    a bucket's own bands are enough; so no pair depends on which document leads.
+    Sets join the smallest document of their bucket if they share enough bands with it.
+    The sets of a bucket that still holds several families are dealt again by each further
+    band, until a bucket's own bands are enough; so no pair depends on which document leads.
     """
     of = classes.select("doc_id", "bands")
     left = F.posexplode(F.slice("bands", 1, bands))
@@ -122,18 +122,21 @@ def families(classes: DataFrame, bands: int) -> DataFrame:
                        .join(of.select(F.col("doc_id").alias("leader"), F.col("bands").alias("leader_bands")), "leader")
                        .select("doc_id", "leader", (shared >= SHARED_BANDS).alias("close")), "pairs")
         links.append(pairs.where("close").select("doc_id", "leader"))
-        apart = pairs.where("not close").select("doc_id", "leader")
-        if held == SHARED_BANDS or apart.isEmpty():
+        found = components(reduce(DataFrame.unionByName, links))
+        if held == SHARED_BANDS:
+            break
+        family = F.coalesce("root", "doc_id")
+        several = stored(met.join(checked_broadcast(found), met["doc_id"] == found["node"], "left").groupBy("key").agg(
+            F.min(family).alias("low"), F.max(family).alias("high")).where("low < high").select("key"), "mixed-buckets")
+        if several.isEmpty():
             break
-        mixed_keys = met.join(checked_broadcast(apart), ["doc_id", "leader"], "left_semi").select("key").distinct()
         # Bands are added in ascending order, after the first of either collection, so each choice comes once.
         more = F.posexplode("bands").alias("next", "band")
-        keys = (met.join(checked_broadcast(mixed_keys), "key", "left_semi").join(of, "doc_id")
+        keys = (met.join(checked_broadcast(several), "key", "left_semi").join(of, "doc_id")
                 .select("doc_id", "i", "j", "last", "key", more)
                 .where(F.col("next") > F.greatest("last", F.when(F.col("next") < bands, F.col("i"))
                                                   .otherwise(F.col("j") + bands)))
                 .select("doc_id", "i", "j", F.col("next").alias("last"), F.xxhash64("key", "next", "band").alias("key")))
-    found = components(reduce(DataFrame.unionByName, links))
     return found.select(F.col("node").alias("doc_id"), F.col("root").alias("family")).unionByName(
         found.select(F.col("root").alias("doc_id"), F.col("root").alias("family")).distinct())
 
