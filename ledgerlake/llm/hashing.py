@@ -10,6 +10,8 @@ from xxhash import xxh64_intdigest
 # Longer texts are split in pieces of about this many bytes, so that memory stays bounded.
 PIECE_BYTES = 1 << 22
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
+# For bytes.translate: A-Z become a-z, all else stays.
+ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
 def pieces(text: bytes) -> list[bytes]:
