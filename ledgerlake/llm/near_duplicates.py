@@ -130,10 +130,15 @@ def families(classes: DataFrame, bands: int) -> DataFrame:
             F.min(family).alias("low"), F.max(family).alias("high")).where("low < high").select("key"), "mixed-buckets")
         if several.isEmpty():
             break
+        # Only bands that several families have can join them, and only documents with enough of those.
+        listed = (of.join(found, of["doc_id"] == found["node"], "left")
+                  .select("doc_id", family.alias("family"), F.posexplode("bands").alias("next", "band")))
+        common = listed.groupBy("next", "band").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
+        more = (listed.join(common.select("next", "band"), ["next", "band"]).groupBy("doc_id")
+                .agg(F.collect_list(F.struct("next", "band")).alias("more")).where(F.size("more") >= SHARED_BANDS))
         # Bands are added in ascending order, after the first of either collection, so each choice comes once.
-        more = F.posexplode("bands").alias("next", "band")
-        keys = (met.join(checked_broadcast(several), "key", "left_semi").join(of, "doc_id")
-                .select("doc_id", "i", "j", "last", "key", more)
+        keys = (met.join(checked_broadcast(several), "key", "left_semi").join(more, "doc_id")
+                .select("doc_id", "i", "j", "last", "key", F.inline("more"))
                 .where(F.col("next") > F.greatest("last", F.when(F.col("next") < bands, F.col("i"))
                                                   .otherwise(F.col("j") + bands)))
                 .select("doc_id", "i", "j", F.col("next").alias("last"), F.xxhash64("key", "next", "band").alias("key")))
