@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgerlake.llm.common import unit_interval
+from ledgerlake.llm.common import stored, unit_interval
 from ledgerlake.llm.hashing import pieces
 
 DIMENSIONS = 1 << 20
@@ -72,33 +72,48 @@ class Rows:
     def gradient(self, per_row: np.ndarray, size: int) -> np.ndarray:
         return np.bincount(self.ids, self.values * per_row[self.of], size)
 
-    def sums(self, size: int = DIMENSIONS, power: int = 1) -> np.ndarray:
-        return np.bincount(self.ids, self.values ** power, size)
 
-    def only(self, chosen: np.ndarray) -> Rows:
-        """The same rows with the chosen features alone, numbered in their order."""
-        place = np.full(DIMENSIONS, -1)
-        place[chosen] = np.arange(len(chosen))
-        keep = place[self.ids] >= 0
-        out = Rows([], [])
-        out.n, out.ids, out.values, out.of = self.n, place[self.ids[keep]], self.values[keep], self.of[keep]
-        return out
+def drawn_rows(labelled: DataFrame, limit: int, seed: int) -> DataFrame:
+    """At most ``limit`` of the labelled documents (doc_id, label), drawn by a seeded hash."""
+    return stored(labelled.orderBy(unit_interval(F.col("doc_id"), F.lit(seed)), "doc_id").limit(limit), "drawn-rows")
 
 
-def sample_rows(docs: DataFrame, labelled: DataFrame, extract, limit: int, seed: int) -> tuple[Rows, np.ndarray]:
-    """Features and labels of at most ``limit`` labelled documents, drawn by a seeded hash.
+def feature_sums(docs: DataFrame, drawn: DataFrame, extract) -> DataFrame:
+    """Over the drawn documents, per feature: entries n, and sums of values, their squares, and value times label."""
 
-    ``labelled`` has doc_id and label; only the drawn ids, at most ``limit``, are broadcast.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [extract(t.as_py()) for t in batch["text"]]
+            if rows:
+                values = np.concatenate([r[1] for r in rows])
+                labels = np.repeat(batch["label"].to_numpy(), [len(r[0]) for r in rows])
+                features, at = np.unique(np.concatenate([r[0] for r in rows]), return_inverse=True)
+                sums = [np.bincount(at, x, len(features)) for x in (np.ones(len(at)), values, values ** 2, values * labels)]
+                yield pa.record_batch([pa.array(features), *map(pa.array, sums)],
+                                      names=["feature", "n", "total", "squares", "together"])
+
+    each = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("label", "text").mapInArrow(
+        run, "feature long, n double, total double, squares double, together double")
+    return each.groupBy("feature").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares", "together")])
+
+
+def feature_rows(docs: DataFrame, drawn: DataFrame, extract, chosen: np.ndarray) -> tuple[Rows, np.ndarray]:
+    """The chosen features (rising numbers) of the drawn documents, numbered in their order, and the labels.
+
+    Only these features reach the driver, not the texts' whole vocabulary.
     """
-    drawn = labelled.orderBy(unit_interval(F.col("doc_id"), F.lit(seed)), "doc_id").limit(limit)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [extract(t.as_py()) for t in batch["text"]]
-            yield pa.record_batch([batch["doc_id"], batch["label"],
-                                   pa.array([r[0].astype(np.int32) for r in rows], pa.list_(pa.int32())),
-                                   pa.array([r[1].astype(np.float32) for r in rows], pa.list_(pa.float32()))],
-                                  names=["doc_id", "label", "ids", "values"])
+            ids, values = [], []
+            for text in batch["text"]:
+                features, found = extract(text.as_py())
+                at = np.searchsorted(chosen, features)
+                kept = chosen[np.minimum(at, len(chosen) - 1)] == features if len(chosen) else np.zeros(len(at), bool)
+                ids.append(at[kept].astype(np.int32))
+                values.append(found[kept].astype(np.float32))
+            yield pa.record_batch([batch["doc_id"], batch["label"], pa.array(ids, pa.list_(pa.int32())),
+                                   pa.array(values, pa.list_(pa.float32()))], names=["doc_id", "label", "ids", "values"])
 
     table = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "label", "text").mapInArrow(
         run, "doc_id long, label int, ids array<int>, values array<float>").toArrow().sort_by("doc_id")

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import documents
 from ledgerlake.llm.features import (
-    DIMENSIONS,
     MIN_DEVIATIONS,
     Rows,
+    drawn_rows,
+    feature_rows,
+    feature_sums,
     fitted,
-    sample_rows,
     sigmoid,
     style_features,
     word_features,
@@ -36,18 +37,16 @@ def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
-def telling_features(rows: Rows, grades: np.ndarray) -> np.ndarray:
+def telling_features(sums: DataFrame, grades: np.ndarray) -> np.ndarray:
     """Features whose values follow the grades beyond chance."""
-    centred = grades - grades.mean()
-    together = rows.gradient(centred, DIMENSIONS)
-    spread = np.sqrt(rows.sums(power=2) * centred.var() + 1e-9)
-    return np.flatnonzero((np.abs(together) > MIN_DEVIATIONS * spread) & (np.bincount(rows.ids, minlength=DIMENSIONS) >= 5))
+    follows = F.abs(F.col("together") - float(grades.mean()) * F.col("total"))
+    by_chance = F.sqrt(F.col("squares") * float(grades.var()) + 1e-9)
+    found = sums.where((follows > MIN_DEVIATIONS * by_chance) & (F.col("n") >= 5)).select("feature").toArrow()
+    return np.sort(found["feature"].to_numpy())
 
 
-def fit_ordinal(rows: Rows, grades: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weights by feature and ``top`` rising thresholds of the cumulative logit model."""
-    chosen = telling_features(rows, grades)
-    x, k = rows.only(chosen), len(chosen)
+def fit_ordinal(x: Rows, k: int, grades: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of ``k`` features and ``top`` rising thresholds of the cumulative logit model."""
 
     def thresholds(free: np.ndarray) -> np.ndarray:
         return np.cumsum(np.append(free[:1], np.exp(free[1:])))
@@ -67,9 +66,7 @@ def fit_ordinal(rows: Rows, grades: np.ndarray, top: int) -> tuple[np.ndarray, n
         return np.concatenate([x.gradient(on_score, k) + PENALTY * p[:k], rest[:1], rest[1:] * np.exp(p[k + 1:])])
 
     found = fitted(gradient, k + top)
-    weights = np.zeros(DIMENSIONS)
-    weights[chosen] = found[:k]
-    return weights, thresholds(found[k:])
+    return found[:k], thresholds(found[k:])
 
 
 def graded(text: Column, docs: DataFrame, ratings: DataFrame, top: int, wanted: int = KEEP_FROM) -> Column:
@@ -80,12 +77,14 @@ def graded(text: Column, docs: DataFrame, ratings: DataFrame, top: int, wanted:
     ratings, every text has the highest grade: nothing speaks against it.
     """
     ratings = ratings.dropna().select("doc_id", F.col("label").cast("int").alias("label"))
-    rows, grades = sample_rows(docs, ratings, text_features, MAX_RATED, 3)
-    if not rows.n:
+    drawn = drawn_rows(ratings.join(docs.select("doc_id"), "doc_id", "left_semi"), MAX_RATED, 3)
+    rated = drawn.select("label").toArrow()["label"].to_numpy()
+    if not len(rated):
         return F.struct(F.lit(float(top)).alias("grade"), F.lit(1.0).alias("chance"))
-    weights, cuts = fit_ordinal(rows, grades, top)
-    used = np.flatnonzero(weights)
-    kept = dict(zip(used.tolist(), weights[used].tolist(), strict=True))
+    chosen = telling_features(feature_sums(docs, drawn, text_features), rated)
+    rows, grades = feature_rows(docs, drawn, text_features, chosen)
+    weights, cuts = fit_ordinal(rows, len(chosen), grades, top)
+    kept = dict(zip(chosen.tolist(), weights.tolist(), strict=True))
 
     @F.pandas_udf("grade double, chance double")
     def grade(texts: pd.Series) -> pd.DataFrame:

@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import documents
-from ledgerlake.llm.features import DIMENSIONS, Rows, fitted, sample_rows, sigmoid, word_features
+from ledgerlake.llm.features import (
+    Rows,
+    drawn_rows,
+    feature_rows,
+    feature_sums,
+    fitted,
+    sigmoid,
+    word_features,
+)
 
 # At most so many texts of each kind are used for fitting.
 MAX_TOXIC = 10_000
@@ -29,18 +37,16 @@ THRESHOLD = 0.3
 MIN_DEVIATIONS = 3.0
 
 
-def telling_features(toxic: Rows, unlabelled: Rows) -> np.ndarray:
+def telling_features(toxic: DataFrame, unlabelled: DataFrame, n_toxic: int, n_unlabelled: int) -> np.ndarray:
     """Features that toxic texts have more often than unlabelled ones, beyond chance."""
-    a, b = toxic.sums(), unlabelled.sums()
-    share = (b + 0.5) / (unlabelled.n + 1)
-    spread = np.sqrt(share * toxic.n + 1)
-    return np.flatnonzero((a >= 3) & (a - share * toxic.n > MIN_DEVIATIONS * spread))
+    both = toxic.select("feature", F.col("n").alias("a")).join(unlabelled.select("feature", F.col("n").alias("b")), "feature", "left")
+    by_chance = (F.coalesce("b", F.lit(0.0)) + 0.5) / (n_unlabelled + 1) * n_toxic
+    found = both.where((F.col("a") >= 3) & (F.col("a") - by_chance > MIN_DEVIATIONS * F.sqrt(by_chance + 1)))
+    return np.sort(found.select("feature").toArrow()["feature"].to_numpy())
 
 
-def fit_pu(toxic: Rows, unlabelled: Rows, prior: float) -> np.ndarray:
-    """Weights by feature, the last one constant, that minimise the non-negative PU risk."""
-    chosen = telling_features(toxic, unlabelled)
-    p, u, k = toxic.only(chosen), unlabelled.only(chosen), len(chosen)
+def fit_pu(p: Rows, u: Rows, k: int, prior: float) -> np.ndarray:
+    """Weights of ``k`` features and a constant that minimise the non-negative PU risk."""
 
     def gradient(x: np.ndarray) -> np.ndarray:
         at_p, at_u = sigmoid(p.dot(x[:k]) + x[k]), sigmoid(u.dot(x[:k]) + x[k])
@@ -57,9 +63,7 @@ def fit_pu(toxic: Rows, unlabelled: Rows, prior: float) -> np.ndarray:
     for _ in range(60):  # the mean score of unlabelled texts must be the prior
         found[k] = (low + high) / 2
         low, high = (low, found[k]) if sigmoid(score + found[k]).mean() > prior else (found[k], high)
-    out = np.zeros(DIMENSIONS + 1)
-    out[np.append(chosen, DIMENSIONS)] = found
-    return out
+    return found
 
 
 def toxicity(text: Column, docs: DataFrame, toxic: DataFrame, unlabelled: DataFrame, prior: float) -> Column:
@@ -70,13 +74,15 @@ def toxicity(text: Column, docs: DataFrame, toxic: DataFrame, unlabelled: DataFr
     example every score is ``prior``.
     """
     one = F.lit(1).alias("label")
-    p, _ = sample_rows(docs, toxic.select("doc_id", one), word_features, MAX_TOXIC, 1)
-    u, _ = sample_rows(docs, unlabelled.select("doc_id", one), word_features, MAX_UNLABELLED, 2)
-    if not p.n or not u.n or not 0 < prior < 1:
+    known = docs.select("doc_id")
+    drawn = [drawn_rows(ids.select("doc_id", one).join(known, "doc_id", "left_semi"), limit, seed)
+             for ids, limit, seed in ((toxic, MAX_TOXIC, 1), (unlabelled, MAX_UNLABELLED, 2))]
+    sizes = [ids.count() for ids in drawn]
+    if not all(sizes) or not 0 < prior < 1:
         return F.lit(float(min(max(prior, 0.0), 1.0)))
-    weights = fit_pu(p, u, prior)
-    used = np.flatnonzero(weights[:-1])
-    kept, bias = dict(zip(used.tolist(), weights[used].tolist(), strict=True)), float(weights[-1])
+    chosen = telling_features(*(feature_sums(docs, ids, word_features) for ids in drawn), *sizes)
+    weights = fit_pu(*(feature_rows(docs, ids, word_features, chosen)[0] for ids in drawn), len(chosen), prior)
+    kept, bias = dict(zip(chosen.tolist(), weights[:-1].tolist(), strict=True)), float(weights[-1])
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from ledgerlake.llm import alignment, fingerprint_groups, hard_negatives
+from ledgerlake.llm import alignment, fingerprint_groups, hard_negatives, near_duplicates
 
 DOCS = "doc_id long, text string, lang string, fingerprint string, place int"
 
@@ -208,3 +208,32 @@ def test_hard_negatives_without_anchors(spark):
     table = spark.createDataFrame([(1, 1, [1.0], "x"), (10, 2, [1.0], "x")], VECTORS)
     assert hard_negatives.hard_negatives(table.limit(0), table["vec_id"] > 0).count() == 0
     assert hard_negatives.hard_negatives(table, table["vec_id"] == 10).count() == 0
+
+
+def test_near_duplicate_groups_equal_brute_force_on_whole_documents(spark, data_dir):
+    """All pairs at 85 per cent: such sets share at least one of the rarest 16 per cent of either one's shingles."""
+    docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet")).select("doc_id", "text")
+    sets = {}
+    for i, value in docs.collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), value or ""))
+        sets[i] = {tuple(words[k:k + 3]) for k in range(max(1, len(words) - 2))} if words else set()
+    often = Counter(s for some in sets.values() for s in some)
+    holders: dict[tuple, list[int]] = {}
+    root = {i: i for i in sets}
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, some in sorted(sets.items()):
+        rare = sorted(some, key=lambda s: (often[s], s))[:len(some) - 85 * len(some) // 100 + 1]
+        for j in {j for s in rare for j in holders.get(s, [])}:
+            if 100 * len(some & sets[j]) >= 85 * len(some | sets[j]):
+                low, high = sorted((top(i), top(j)))
+                root[high] = low
+        for s in rare:
+            holders.setdefault(s, []).append(i)
+    got = near_duplicates.near_duplicate_groups(docs, 3, 85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(s), top(i)) for i, s in sets.items()}
+    assert any(top(i) != i for i in sets)
