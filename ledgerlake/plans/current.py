@@ -9,7 +9,7 @@ delivery's cleaned rows (with their landing time) into the delivery's own
 folder, replacing it, so merging costs as much as the delivery, not the
 table, and merging the same delivery again changes nothing.  The current
 row of each key is picked when the table is read: one shuffle on the key.
-Each entry point merges the deliveries one at a time, in landing order.
+Each entry point merges all deliveries of its table in one pass.
 """
 
 from __future__ import annotations

@@ -19,7 +19,7 @@ from ledgerlake.plans.current import (
 )
 from ledgerlake.plans.gold import account_month_cash_flow
 from ledgerlake.plans.gold_sql import ACCOUNT_MONTH_CASH_FLOW_SQL, ACCOUNT_MONTH_SPINE_SQL
-from ledgerlake.sources.tables import source_path
+from ledgerlake.sources.tables import read_source, source_path
 
 # Standing-order purposes that the ledger's payments are held against.
 LOAN_PAYMENT = "loan payment"
@@ -98,7 +98,8 @@ def household_flows(rights: DataFrame, accounts: DataFrame, cash_flow: DataFrame
 
 def client_household_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Combined monthly flow of the accounts that a client holds, or has a mandate for."""
-    rights = [spark.read.parquet(source_path(source_dir, t)).select("client_id", "account_id") for t in ("disp", "mandate")]
+    rights = [df.select("client_id", "account_id") for df in (
+        read_source(spark, source_dir, "disp"), spark.read.parquet(source_path(source_dir, "mandate")))]
     accounts = bronze_from_source(spark, source_dir, "bank_account")
     return household_flows(rights[0].unionByName(rights[1]), accounts, account_month_cash_flow(spark, source_dir))
 

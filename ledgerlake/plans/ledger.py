@@ -66,8 +66,8 @@ def loan_due_months(loans: DataFrame, measures: DataFrame) -> DataFrame:
         .withColumn("first_due_month", F.add_months(month_start(F.col("date")), 1))
         .withColumn(
             "last_due_month",
-            F.least(F.add_months(month_start(F.col("date")), F.col("duration").cast("int")),
-                    last_month),
+            F.when(last_month.isNotNull(), F.least(
+                F.add_months(month_start(F.col("date")), F.col("duration").cast("int")), last_month)),
         )
     )
     due = granted.select(

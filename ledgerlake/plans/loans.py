@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.logistic import LogisticModel, fit_logistic
 from ledgerlake.plans.common import current_from_source
 from ledgerlake.plans.current import LOAN_LATEST_SQL, TRANS_LATEST_UPSERT_SQL
 from ledgerlake.plans.ledger import DAILY_CLOSING_BALANCE_SQL, daily_closing_balance
+from ledgerlake.session import checkpointed
 from ledgerlake.specs import GOOD_LOAN_STATUSES, MISSING_DATE
 
 
@@ -49,6 +51,39 @@ def loan_risk_history(spark: SparkSession, source_dir: str) -> DataFrame:
                         daily_closing_balance(spark, source_dir))
 
 
+HISTORY = ("history_days", "prior_transactions", "prior_credits", "prior_debits", "last_balance", "lowest_balance")
+# Finished loans were paid (A) or not (B); running ones are in order (C) or in debt (D).
+FINISHED = ("A", "B")
+RUNNING = ("C", "D")
+
+
+def default_scores(history: DataFrame) -> DataFrame:
+    """How likely each loan is to turn bad, learnt from the finished ones.
+
+    ``history`` has the columns of :func:`risk_history` and should be stored: it is read
+    once per fitting step.  Amounts enter by the order of their size; a missing history
+    column counts as zero and says so in a column of its own.  If all finished loans ended
+    alike, that is every loan's probability; without finished loans it is null.
+    """
+    def size(c: str) -> Column:
+        value = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        return F.signum(value) * F.log1p(F.abs(value))
+
+    inputs = {c: size(c) for c in ("amount", "duration", "payments", *HISTORY)}
+    inputs |= {f"no_{c}": F.col(c).isNull().cast("double") for c in ("history_days", "last_balance")}
+    known = history.where(F.col("status").isin(*FINISHED, *RUNNING)).select(
+        "loan_id", "status", F.col("status").isin(*FINISHED).alias("learned_from"), *[x.alias(f"x_{c}") for c, x in inputs.items()])
+    finished = known.where("learned_from").withColumn("bad", F.col("status") == "B")
+    model = fit_logistic(finished, [f"x_{c}" for c in inputs], "bad")
+    chance = model.probability if isinstance(model, LogisticModel) else F.lit(model).cast("double")
+    return known.select("loan_id", "status", "learned_from", chance.alias("default_probability"))
+
+
+def loan_default_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every running and finished loan with its estimated chance of turning bad."""
+    return default_scores(checkpointed(loan_risk_history(spark, source_dir)))
+
+
 LOAN_RISK_HISTORY_SQL = f"""
 WITH l AS (SELECT * FROM ({LOAN_LATEST_SQL}) WHERE date <> DATE '1900-01-01'),
 t AS (

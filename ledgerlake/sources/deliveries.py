@@ -3,8 +3,8 @@
 A text delivery is read by its own header, every value as text, and then
 cast to the table's declared raw types, so that deliveries with different
 headers line up by column name, never by position.  Spark decompresses
-``.gz`` files itself; a gzip file is not splittable, so the rows are
-redistributed before any further work.
+``.gz`` files itself.  Neither a gzip file nor one with line breaks inside quoted
+cells can be split, so their rows are redistributed before any further work.
 """
 
 from __future__ import annotations
@@ -20,6 +20,12 @@ TEXT_SUFFIXES = (".csv", ".csv.gz", ".txt", ".txt.gz")
 MISSING = ("", "NA", "N/A", "n/a", "<NA>", "#N/A", "#NA", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan")
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some record of a text file runs over several lines: one of its lines then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_delivery_file(
     spark: SparkSession,
     path: str,
@@ -35,17 +41,19 @@ def read_delivery_file(
     Undeclared columns stay text.
     """
     if path.endswith(TEXT_SUFFIXES):
+        whole = path.endswith(".gz") or has_quoted_line_breaks(spark, path)
         df = (
             spark.read.option("sep", ";")
             .option("header", True)
             .option("quote", '"')
             .option("escape", '"')
             .option("inferSchema", False)
+            .option("multiLine", whole)
             .option("nullValue", None)
             .option("emptyValue", "")
             .csv(path)
         )
-        if path.endswith(".gz"):
+        if whole:
             df = df.repartition(partitions or spark.sparkContext.defaultParallelism)
     else:
         df = spark.read.parquet(path)

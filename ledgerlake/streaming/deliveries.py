@@ -16,12 +16,17 @@ runs, so a batch replayed after a failure gets the same id and the same
 files and simply rewrites its own folder: no duplicates and no loss.  No
 streaming state grows with history; the stored bronze table is the record
 of what has been seen.
+
+A delivery may bring columns that nobody declared.  A stream takes up the columns of
+all deliveries landed when it starts, so a restart widens it.  Each delivery is cleaned
+by its own columns, and rows stored before a column came have null in it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +35,7 @@ from pyspark.sql import types as T
 from ledgerlake.operators.cleaning import clean_rows
 from ledgerlake.sources import fs
 from ledgerlake.sources.lake import Lake
+from ledgerlake.sources.raw import landed_deliveries, read_raw
 from ledgerlake.specs import DELIVERY, LANDED_AT, spec
 
 BATCH = "batch"
@@ -42,17 +48,28 @@ PRUNE_BY = {"trans": "date"}
 MAX_FILE_AGE = "36500d"
 
 
-def raw_stream_schema(table: str) -> T.StructType:
+def undeclared_columns(spark: SparkSession, lake: Lake, table: str, deliveries: list[str] | None = None) -> list[T.StructField]:
+    """Columns that landed deliveries carry beyond the declared ones, in order of name."""
+    labels = landed_deliveries(spark, lake, table) if deliveries is None else deliveries
+    if not labels:
+        return []
+    known = (*spec(table).raw_columns, DELIVERY, LANDED_AT)
+    return sorted((f for f in read_raw(spark, lake, table, labels).schema if f.name not in known), key=lambda f: f.name)
+
+
+def raw_stream_schema(table: str, extra: Iterable[T.StructField] = ()) -> T.StructType:
     s = spec(table)
     return T.StructType(
         list(s.raw_schema.fields)
+        + list(extra)
         + [T.StructField(LANDED_AT, T.TimestampType()), T.StructField(DELIVERY, T.StringType())]
     )
 
 
 def read_raw_stream(spark: SparkSession, lake: Lake, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw area of ``table`` as a file stream, oldest files first."""
-    reader = spark.readStream.schema(raw_stream_schema(table)).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
+    schema = raw_stream_schema(table, undeclared_columns(spark, lake, table))
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(lake.path("raw", table))
@@ -70,21 +87,22 @@ def stream_table_path(lake: Lake, name: str) -> str:
     return lake.path("bronze", f"{name}_stream")
 
 
-def bronze_schema(spark: SparkSession, table: str) -> T.StructType:
+def bronze_schema(spark: SparkSession, table: str, extra: Iterable[T.StructField] = ()) -> T.StructType:
     """Schema of a table's cleaned rows (worked out from the rules, no data read)."""
-    empty = spark.createDataFrame([], raw_stream_schema(table))
+    empty = spark.createDataFrame([], raw_stream_schema(table, extra))
     return clean_rows(empty, spec(table)).schema
 
 
-def stored_schema(spark: SparkSession, table: str) -> T.StructType:
-    fields = list(bronze_schema(spark, table).fields) + [T.StructField(BATCH, T.LongType())]
+def stored_schema(spark: SparkSession, table: str, extra: Iterable[T.StructField] = ()) -> T.StructType:
+    fields = list(bronze_schema(spark, table, extra).fields) + [T.StructField(BATCH, T.LongType())]
     if table in PRUNE_BY:
         fields.append(T.StructField(YEAR, T.IntegerType()))
     return T.StructType(fields)
 
 
-def read_stream_table(spark: SparkSession, lake: Lake, name: str, before: int | None = None) -> DataFrame | None:
-    """Rows a streaming table holds (optionally only from batches before ``before``).
+def read_stream_table(spark: SparkSession, lake: Lake, name: str, before: int | None = None,
+                      extra: Iterable[T.StructField] = ()) -> DataFrame | None:
+    """Rows a streaming table holds (optionally only from batches before ``before``), with ``extra`` columns.
 
     Read with the declared schema, so batches that added no rows (and so left
     no data files) are fine.
@@ -92,7 +110,7 @@ def read_stream_table(spark: SparkSession, lake: Lake, name: str, before: int |
     path = stream_table_path(lake, name)
     if not fs.exists(spark, path):
         return None
-    df = spark.read.schema(stored_schema(spark, name)).parquet(path)
+    df = spark.read.schema(stored_schema(spark, name, extra)).parquet(path)
     if before is not None:
         df = df.where(F.col(BATCH) < before)
     return df
@@ -118,17 +136,32 @@ class BronzeAppender:
     def year_of(self) -> str | None:
         return PRUNE_BY.get(self.table)
 
+    def cleaned(self, batch: DataFrame, extra: list[T.StructField]) -> DataFrame:
+        """Distinct cleaned rows; an undeclared column stays null where its delivery lacks it."""
+        s = spec(self.table)
+        if not extra:
+            return clean_rows(batch, s).distinct()
+        spark, of = batch.sparkSession, {}
+        for label in [r[0] for r in batch.select(DELIVERY).distinct().collect()]:
+            held = tuple(f.name for f in undeclared_columns(spark, self.lake, self.table, [label]))
+            of.setdefault(held, []).append(label)
+        parts = [clean_rows(batch.where(F.col(DELIVERY).isin(labels)).drop(*{f.name for f in extra}.difference(held)), s)
+                 for held, labels in of.items()]
+        empty = spark.createDataFrame([], bronze_schema(spark, self.table, extra))
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, empty).distinct()
+
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         s = spec(self.table)
-        cleaned = clean_rows(batch, s).distinct()
-        seen = read_stream_table(batch.sparkSession, self.lake, self.name, before=batch_id)
+        extra = [f for f in batch.schema if f.name not in (*s.raw_columns, DELIVERY, LANDED_AT)]
+        cleaned = self.cleaned(batch, extra)
+        seen = read_stream_table(batch.sparkSession, self.lake, self.name, batch_id, extra)
         if seen is None:
             return cleaned
         if self.year_of:
             # At most one value per calendar year, so the list is small.
             years = [r[0] for r in cleaned.select(F.year(self.year_of)).distinct().collect()]
             seen = seen.where(F.col(YEAR).isin(years))
-        cols = list(s.bronze_columns)
+        cols = [*s.bronze_columns, *(f.name for f in extra)]
         seen = seen.select(*cols)
         return cleaned.join(seen, null_safe_match(cleaned, seen, cols), "left_anti")
 
@@ -177,7 +210,8 @@ def run_until_caught_up(
 
 def bronze_from_stream(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
     """The streamed bronze table: every distinct cleaned row once."""
-    rows = read_stream_table(spark, lake, table)
+    extra = undeclared_columns(spark, lake, table)
+    rows = read_stream_table(spark, lake, table, extra=extra)
     if rows is None:
         raise FileNotFoundError(f"stream for {table!r} has not stored any batch yet")
-    return rows.select(*spec(table).bronze_columns)
+    return rows.select(*spec(table).bronze_columns, *(f.name for f in extra))

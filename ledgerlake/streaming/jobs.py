@@ -70,6 +70,18 @@ def stream_new_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze_from_stream(spark, lake, "trans")
 
 
+def stream_changing_deliveries(spark: SparkSession, table: str, deliveries: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """Land each delivery (label and rows) in turn and let the stream catch up, stopping it in between.
+
+    Deliveries may differ in their columns; returns the streamed bronze table with all of them.
+    """
+    lake = scratch_lake(spark, f"stream-{table}-columns")
+    for label, rows in deliveries:
+        land(spark, lake, table, rows, deliveries=[label])
+        _catch_up(spark, lake, table, BronzeAppender(lake, table), f"bronze_{table}_columns")
+    return bronze_from_stream(spark, lake, table)
+
+
 def stream_all_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """One restartable stream per table into bronze; returns the final bronze sizes."""
     lake = scratch_lake(spark, "stream-all")
