@@ -136,12 +136,15 @@ def families(classes: DataFrame, bands: int) -> DataFrame:
         common = listed.groupBy("next", "band").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
         more = (listed.join(common.select("next", "band"), ["next", "band"]).groupBy("doc_id")
                 .agg(F.collect_list(F.struct("next", "band")).alias("more")).where(F.size("more") >= SHARED_BANDS))
-        # Bands are added in ascending order, after the first of either collection, so each choice comes once.
-        keys = (met.join(checked_broadcast(several), "key", "left_semi").join(more, "doc_id")
-                .select("doc_id", "i", "j", "last", "key", F.inline("more"))
-                .where(F.col("next") > F.greatest("last", F.when(F.col("next") < bands, F.col("i"))
-                                                  .otherwise(F.col("j") + bands)))
-                .select("doc_id", "i", "j", F.col("next").alias("last"), F.xxhash64("key", "next", "band").alias("key")))
+        # Bands are added in ascending order, after the first of either collection, so each choice
+        # comes once.  As many must follow the next band as are still wanted after it.
+        later = F.array_sort(F.filter("more", lambda x: x["next"] > F.greatest("last", F.when(
+            x["next"] < bands, F.col("i")).otherwise(F.col("j") + bands))))
+        later = F.slice(later, F.lit(1), F.greatest(F.size(later) - (SHARED_BANDS - held - 1), F.lit(0)))
+        keys = stored(met.join(checked_broadcast(several), "key", "left_semi").join(more, "doc_id")
+                      .select("doc_id", "i", "j", "key", F.inline(later))
+                      .select("doc_id", "i", "j", F.col("next").alias("last"), F.xxhash64("key", "next", "band").alias("key")),
+                      "dealt-again")
     return found.select(F.col("node").alias("doc_id"), F.col("root").alias("family")).unionByName(
         found.select(F.col("root").alias("doc_id"), F.col("root").alias("family")).distinct())
 
