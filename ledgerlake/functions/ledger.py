@@ -26,3 +26,8 @@ def previous_balance(
     """
     before = F.when(kind.isin(list(debit_types)), balance + amount).otherwise(balance - amount)
     return F.bround(before, scale).cast(T.DecimalType(18, scale))
+
+
+def start_balance(balance: Column, amount: Column, kind: Column) -> Column:
+    """The exact balance that a row starts from: a credit added its amount, anything else took it."""
+    return F.when(kind == "credit", balance - amount).otherwise(balance + amount).cast("decimal(18,2)")

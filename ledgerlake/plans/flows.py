@@ -5,7 +5,7 @@ All jobs read the current ledger or the monthly panel, so corrected rows count o
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_start
@@ -24,6 +24,9 @@ from ledgerlake.sources.tables import read_source, source_path
 # Standing-order purposes that the ledger's payments are held against.
 LOAN_PAYMENT = "loan payment"
 HOUSEHOLD_PAYMENT = "household payment"
+TRANSFER_OUT = "transfer out"
+# Months in a row from which on payments to one partner count as recurring.
+SHORTEST_SERIES = 3
 
 
 def money(value: Column) -> Column:
@@ -104,6 +107,35 @@ def client_household_accounts(spark: SparkSession, source_dir: str) -> DataFrame
     return household_flows(rights[0].unionByName(rights[1]), accounts, account_month_cash_flow(spark, source_dir))
 
 
+def recurring_payments(ledger: DataFrame, orders: DataFrame) -> DataFrame:
+    """Unbroken runs of months in which an account paid the same partner without a standing order.
+
+    Payments are summed per month before anything else, so a busy account brings one row
+    per partner and month to the search for runs.
+    """
+    series = ["account_id", "partner_account"]
+    ordered = orders.select("account_id", F.col("account_to").alias("partner_account")).distinct()
+    months = (
+        ledger.where((F.col("operation") == TRANSFER_OUT) & F.col("account").isNotNull())
+        .groupBy("account_id", F.col("account").alias("partner_account"), month_start(F.col("date")).alias("month"))
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total"),
+             F.min("amount").alias("lowest"), F.max("amount").alias("highest"))
+        .join(ordered, series, "left_anti"))
+    # Within a run, months and row numbers rise together.
+    row = F.row_number().over(Window.partitionBy(*series).orderBy("month"))
+    runs = months.withColumn("run", F.year("month") * 12 + F.month("month") - row).groupBy(*series, "run").agg(
+        F.min("month").alias("first_month"), F.count(F.lit(1)).alias("months"), F.sum("payments").alias("payments"),
+        money(F.sum("total")).alias("total_amount"), money(F.min("lowest")).alias("lowest_amount"),
+        money(F.max("highest")).alias("highest_amount"))
+    return runs.where(F.col("months") >= SHORTEST_SERIES).drop("run")
+
+
+def recurring_payments_without_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments to the same partner month after month that no standing order of any delivery covers."""
+    return recurring_payments(current_from_source(spark, source_dir, "trans"),
+                              bronze_from_source(spark, source_dir, "standing_order"))
+
+
 # --- The same results in SQL, over the source tables -------------------------
 
 MONTHLY_PURPOSE_FLOWS_SQL = f"""
@@ -142,3 +174,16 @@ SELECT h.client_id, f.month, max(h.accounts) AS accounts, count(*) AS open_accou
 FROM held h JOIN ({ACCOUNT_MONTH_CASH_FLOW_SQL}) f ON h.account_id = f.account_id
 WHERE h.accounts >= 2 GROUP BY ALL
 """
+
+RECURRING_PAYMENTS_WITHOUT_ORDER_SQL = f"""
+WITH p AS (
+  SELECT account_id, account AS partner_account, CAST(date_trunc('month', date) AS DATE) AS month, amount
+  FROM ({TRANS_LATEST_UPSERT_SQL}) t WHERE operation = 'transfer out' AND account IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM standing_order o WHERE o.account_id = t.account_id AND o.account_to = t.account)),
+r AS (
+  SELECT *, year(month) * 12 + month(month) - dense_rank() OVER (PARTITION BY account_id, partner_account ORDER BY month) AS run
+  FROM p)
+SELECT account_id, partner_account, min(month) AS first_month, count(DISTINCT month) AS months, count(*) AS payments,
+  sum(amount) AS total_amount, min(amount) AS lowest_amount, max(amount) AS highest_amount
+FROM r GROUP BY account_id, partner_account, run HAVING count(DISTINCT month) >= 3
+"""

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.ledger import start_balance
 from ledgerlake.operators.cleaning import clean_rows
 from ledgerlake.plans.bronze import cleaned_rows_sql
 from ledgerlake.plans.common import publish, scratch_lake
@@ -71,8 +72,7 @@ def unexplained_rows(ledger: DataFrame) -> DataFrame:
     Offers and rows meet by account, day and value, so a busy account spreads over many tasks.
     """
     account = ["as_of", "account_id"]
-    start = F.when(F.col("type") == "credit", F.col("balance") - F.col("amount")).otherwise(
-        F.col("balance") + F.col("amount")).cast("decimal(18,2)")
+    start = start_balance(F.col("balance"), F.col("amount"), F.col("type"))
     days = Window.partitionBy(*account).orderBy("date")
     calendar = ledger.select(*account, "date").distinct().select(
         *account, "date", F.lead("date").over(days).alias("next_date"), F.lag("date").over(days).isNull().alias("first_day"))

@@ -14,9 +14,10 @@ from ledgerlake.operators.closing import (
     month_end_balances,
     with_previous_balance,
 )
+from ledgerlake.operators.day_order import order_within_days
 from ledgerlake.operators.panel import monthly_measures
 from ledgerlake.plans.bronze import BRONZE_SQL
-from ledgerlake.plans.common import bronze_from_source
+from ledgerlake.plans.common import bronze_from_source, current_from_source
 from ledgerlake.plans.gold_sql import monthly_measures_sql, transaction_model_sql
 from ledgerlake.plans.silver import (
     ACCOUNT_MODEL_SQL,
@@ -121,6 +122,11 @@ def card_type_withdrawals(spark: SparkSession, source_dir: str) -> DataFrame:
     return card_type_activity(am, monthly_measures(bronze["trans"]))
 
 
+def ledger_row_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order of the current ledger's rows within each account's day, as far as balances settle it."""
+    return order_within_days(current_from_source(spark, source_dir, "trans"))
+
+
 # --- The same results in SQL, over the source tables -------------------------
 
 PREVIOUS_BALANCE_SQL = f"""

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.cleaning import clean_rows
 from ledgerlake.operators.logistic import LogisticModel, fit_logistic
+from ledgerlake.plans.bronze import cleaned_rows_sql
 from ledgerlake.plans.common import current_from_source
-from ledgerlake.plans.current import LOAN_LATEST_SQL, TRANS_LATEST_UPSERT_SQL
+from ledgerlake.plans.current import ACCOUNT_LATEST_SQL, DISTRICT_LATEST_SQL, LOAN_LATEST_SQL, TRANS_LATEST_UPSERT_SQL
 from ledgerlake.plans.ledger import DAILY_CLOSING_BALANCE_SQL, daily_closing_balance
 from ledgerlake.session import checkpointed
-from ledgerlake.specs import GOOD_LOAN_STATUSES, MISSING_DATE
+from ledgerlake.sources.tables import read_source
+from ledgerlake.specs import GOOD_LOAN_STATUSES, LANDED_AT, MISSING_DATE, spec
 
 
 def risk_history(loans: DataFrame, ledger: DataFrame, closings: DataFrame) -> DataFrame:
@@ -84,6 +87,67 @@ def loan_default_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return default_scores(checkpointed(loan_risk_history(spark, source_dir)))
 
 
+def followed_loans(delivered: DataFrame) -> DataFrame:
+    """How long each loan was seen: account_id, months, and whether it turned bad then.
+
+    ``delivered`` has every delivery's cleaned loans with their landing times.  A loan is
+    followed until the first delivery that calls it bad, or else until the latest one.
+    """
+    latest = delivered.agg(F.max(LANDED_AT)).first()[0]
+    seen = F.struct(LANDED_AT, "date", "duration", "account_id")
+    is_bad = ~F.coalesce(F.col("status").isin(*GOOD_LOAN_STATUSES), F.lit(False))
+    loans = delivered.groupBy("loan_id").agg(F.min(F.when(is_bad, seen)).alias("bad"), F.max(seen).alias("last")).select(
+        F.coalesce("bad", "last").alias("x"), F.col("bad").isNotNull().alias("bad"),
+        F.coalesce(F.col("bad")[LANDED_AT], F.lit(latest)).alias("until"))
+
+    def month_number(c: str) -> Column:
+        return F.year(c) * 12 + F.month(c)
+
+    months = F.least(F.greatest(month_number("until") - month_number("x.date"), F.lit(0)), F.col("x.duration"))
+    return loans.where(F.col("x.date") != F.lit(MISSING_DATE).cast("date")).select(
+        "x.account_id", months.cast("bigint").alias("months"), "bad")
+
+
+def survival(followed: DataFrame, groups: list[str]) -> DataFrame:
+    """The product-limit estimate per group: of the loans still followed, the share that stays good.
+
+    Loans are counted per group and month first, so the running totals see a few hundred rows a group.
+    """
+    ends = followed.groupBy(*groups, "months").agg(F.count(F.lit(1)).alias("ended"), F.count_if("bad").alias("turned_bad"))
+    by_group = Window.partitionBy(*groups)
+    at_risk = ends.withColumn("at_risk", F.sum("ended").over(by_group.orderBy(F.desc("months"))))
+    stays = F.product(1 - F.col("turned_bad") / F.col("at_risk")).over(by_group.orderBy("months"))
+    return at_risk.select(*groups, "months", "at_risk", "turned_bad", stays.alias("share_good"))
+
+
+def loan_survival_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long the loans of each region stay good; running loans count for as long as they were seen."""
+    delivered = clean_rows(read_source(spark, source_dir, "loan"), spec("loan"), keep_lineage=True)
+    regions = current_from_source(spark, source_dir, "bank_account").join(
+        current_from_source(spark, source_dir, "district"), "district_id", "left").select("account_id", "region")
+    return survival(followed_loans(delivered).join(regions, "account_id", "left"), ["region"])
+
+
+LOAN_SURVIVAL_BY_REGION_SQL = f"""
+WITH v AS (SELECT *, status IS NULL OR status NOT IN ('A', 'C') AS bad FROM ({cleaned_rows_sql('loan')})),
+x AS (
+  SELECT loan_id, bool_or(bad) AS bad,
+    CASE WHEN bool_or(bad) THEN min(landed_at) FILTER (WHERE bad) ELSE max(landed_at) END AS valid_from,
+    CASE WHEN bool_or(bad) THEN min(landed_at) FILTER (WHERE bad) ELSE (SELECT max(landed_at) FROM loan) END AS until
+  FROM v GROUP BY loan_id),
+f AS (
+  SELECT DISTINCT x.loan_id, x.bad, v.account_id,
+    least(greatest(date_diff('month', v.date, CAST(x.until AS DATE)), 0), v.duration) AS months
+  FROM x JOIN v ON v.loan_id = x.loan_id AND v.landed_at = x.valid_from WHERE v.date <> DATE '1900-01-01'),
+e AS (
+  SELECT d.region, f.months, count(*) AS ended, count(*) FILTER (WHERE f.bad) AS turned_bad
+  FROM f LEFT JOIN ({ACCOUNT_LATEST_SQL}) a ON f.account_id = a.account_id
+  LEFT JOIN ({DISTRICT_LATEST_SQL}) d ON a.district_id = d.district_id GROUP BY ALL),
+r AS (SELECT *, sum(ended) OVER (PARTITION BY region ORDER BY months DESC) AS at_risk FROM e)
+SELECT region, months, at_risk, turned_bad,
+  product(1 - turned_bad / at_risk) OVER (PARTITION BY region ORDER BY months) AS share_good FROM r
+"""
+
 LOAN_RISK_HISTORY_SQL = f"""
 WITH l AS (SELECT * FROM ({LOAN_LATEST_SQL}) WHERE date <> DATE '1900-01-01'),
 t AS (

@@ -10,20 +10,23 @@ batch rewrites its own output; readers combine the batch folders.
 * :class:`ClosingFlagRefresher` recomputes ``last_of_day`` for every
   (account, day) a batch touched, over all rows stored so far; the current
   flags of a day are the ones from the latest batch that touched it.
+* :class:`ActiveMonths` stores each account's months with rows, each month
+  once however many rows and batches it has.  Silence needs no row of its
+  own: it shows against the latest month of the whole ledger.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_start
 from ledgerlake.operators.closing import flag_day_closers
 from ledgerlake.sources import fs
 from ledgerlake.sources.lake import Lake
-from ledgerlake.specs import spec
+from ledgerlake.specs import MISSING_DATE, spec
 from ledgerlake.streaming.deliveries import BATCH, YEAR, read_stream_table
 
 FLOW_COLUMNS = ("total_credits", "total_debits", "transaction_count")
@@ -92,3 +95,33 @@ class ClosingFlagRefresher:
         latest = versions.groupBy("account_id", "date").agg(F.max(BATCH).alias(BATCH))
         cols = list(spec(self.table).bronze_columns) + ["last_of_day"]
         return versions.join(latest, ["account_id", "date", BATCH], "left_semi").select(*cols)
+
+
+@dataclass
+class ActiveMonths:
+    lake: Lake
+    name: str = "active_months"
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        months = rows.where(F.col("date") != F.lit(MISSING_DATE).cast("date")).select(
+            "account_id", month_start(F.col("date")).alias("month")).distinct()
+        if fs.exists(spark, self.lake.path("silver", self.name)):
+            # A replayed batch must not be held against what it wrote before.
+            known = self.stored(spark).where(F.col(BATCH) < batch_id)
+            months = months.join(known, ["account_id", "month"], "left_anti")
+        months.write.mode("overwrite").parquet(_batch_path(self.lake, self.name, batch_id))
+
+    def stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(f"account_id long, month date, {BATCH} long").parquet(self.lake.path("silver", self.name))
+
+    def silences(self, spark: SparkSession) -> DataFrame:
+        """Every unbroken run of months without rows, from an account's first month to the ledger's latest."""
+        months = self.stored(spark)
+        latest = F.lit(months.agg(F.max("month")).first()[0]).cast("date")
+        again = F.lead("month").over(Window.partitionBy("account_id").orderBy("month"))
+        silent_from = F.add_months("month", 1)
+        until = F.coalesce("active_again", F.add_months(latest, 1))
+        return (months.withColumn("active_again", again).where(until > silent_from)
+                .select("account_id", silent_from.alias("silent_from"),
+                        F.months_between(until, silent_from).cast("bigint").alias("silent_months"), "active_again"))

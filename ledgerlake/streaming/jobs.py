@@ -23,7 +23,7 @@ from ledgerlake.sources.raw import land
 from ledgerlake.sources.tables import read_resent, read_source
 from ledgerlake.specs import DELIVERY, LANDED_AT, TABLES, spec
 from ledgerlake.streaming.deliveries import BronzeAppender, bronze_from_stream, run_until_caught_up
-from ledgerlake.streaming.derived import ClosingFlagRefresher, MonthlyFlowDeltas
+from ledgerlake.streaming.derived import ActiveMonths, ClosingFlagRefresher, MonthlyFlowDeltas
 from ledgerlake.streaming.refresh import DeliveryReplacer, refresh_changes, refreshed_bronze
 
 # Files per micro-batch: bounds the work of one batch when many files arrive at once.
@@ -116,6 +116,16 @@ def stream_daily_closing_flags(spark: SparkSession, source_dir: str) -> DataFram
     return flags.current(spark)
 
 
+def stream_dormant_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When accounts fell silent and became active again, kept current by the ledger stream."""
+    lake = scratch_lake(spark, "stream-dormant")
+    months = ActiveMonths(lake)
+    handler = BronzeAppender(lake, "trans", after=[months])
+    replay_deliveries(spark, lake, source_dir, ["trans"],
+                      lambda _: _catch_up(spark, lake, "trans", handler, "bronze_trans_dormant"))
+    return months.silences(spark)
+
+
 def stream_forced_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream all tables into bronze, then let deliveries sent again replace their earlier rows.
 
@@ -143,6 +153,16 @@ SELECT account_id, month, total_credits, total_debits, net_cash_flow, transactio
 FROM ({monthly_measures_sql(BRONZE_SQL['trans'])})
 """
 
+STREAM_DORMANT_ACCOUNTS_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT account_id, date_trunc('month', date) AS month FROM ({BRONZE_SQL['trans']}) WHERE date <> DATE '1900-01-01'),
+n AS (SELECT *, lead(month) OVER (PARTITION BY account_id ORDER BY month) AS again FROM m)
+SELECT account_id, CAST(month + INTERVAL 1 MONTH AS DATE) AS silent_from,
+  date_diff('month', month, coalesce(again, (SELECT max(month) + INTERVAL 1 MONTH FROM m))) - 1 AS silent_months,
+  CAST(again AS DATE) AS active_again
+FROM n WHERE silent_months > 0
+"""
+
 
 def _forced_refresh_sql(table: str) -> str:
     """Every table but the dispositions has one delivery sent again."""
