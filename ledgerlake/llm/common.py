@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.session import run_folder
+from ledgerlake.session import stored
+
+__all__ = ["WORD", "documents", "stored", "unit_interval", "with_row"]
 
 # A word is a run of characters other than the ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -15,17 +17,6 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
-def stored(df: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
-    """``df`` written once to the shared work folder and read back.
-
-    The files replace the plan that made them, so a lost executor never
-    repeats that plan and later steps scan columns instead of recomputing them.
-    """
-    path = run_folder(df.sparkSession, purpose)
-    df.write.option("compression", compression).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def with_row(docs: DataFrame, **columns: Column) -> DataFrame:
     """The documents packed in one struct ``row`` beside derived columns.
 

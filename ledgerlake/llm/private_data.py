@@ -3,7 +3,9 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  Other words can
 disclose the same person: a term is as revealing as the corpus makes it.  If most
 documents with the term also hold one address nearby, the term tells the address, and
-removing the address alone protects nobody.  For a protected value v and a term t,
+removing the address alone protects nobody.  Most values occur once, which proves
+nothing, so evidence is pooled: a value stands for itself and for the entities that it
+shares with others, such as the domain of an address.  For an entity v and a term t,
 
     P(v | t) = documents with v near t / documents with t,
     bits     = log2(P(v | t) / P(v)).
@@ -136,17 +138,31 @@ def direct_identifiers(docs: DataFrame) -> DataFrame:
         "doc_id", "text_id", "spans", F.transform("spans", lambda s: words_near(F.col("pieces"), s)).alias("near"))
 
 
+def entities(span: Column) -> Column:
+    """What a value identifies: itself, and the owner, host, network, issuer or exchange it shares with others."""
+    kind, value = span["kind"], span["value"]
+    plain = digits(value)
+    return F.array_distinct(F.array_compact(F.array(
+        value, F.when(kind == "email", F.regexp_extract(value, "@.*", 0)),
+        F.when(kind == "email", F.regexp_extract(value, "^[^@]*@", 0)),
+        F.when(kind == "ip", F.regexp_extract(value, r"^.*\.", 0)),
+        F.when(kind == "card", F.concat(F.lit("card "), F.left(plain, F.lit(6)))),
+        F.when(kind == "phone", F.concat(F.lit("+"), F.left(plain, F.length(plain) - 4))))))
+
+
 def revealing_terms(docs: DataFrame, identified: DataFrame, n_docs: int) -> DataFrame:
-    """(term, removed): terms that disclose some protected value beyond the limits."""
+    """(term, removed): terms that disclose some protected entity beyond the limits."""
     near = (identified.select("doc_id", F.explode(F.arrays_zip("spans", "near")).alias("s"))
-            .select("doc_id", F.col("s.spans.value").alias("value"), F.explode("s.near").alias("term")).distinct())
+            .select("doc_id", F.explode(entities(F.col("s.spans"))).alias("value"), "s.near")
+            .select("doc_id", "value", F.explode("near").alias("term")).distinct())
     # Documents with the term are at least those that have it near any value, which rules
     # common words out before the corpus is searched for the rest.
     anywhere = near.select("doc_id", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("near_any"))
     together = (near.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both"))
                 .where(F.col("both") >= MIN_DOCUMENTS).join(anywhere, "term")
                 .where(F.col("both") >= GENERALISE_FROM * F.col("near_any")).drop("near_any"))
-    values = (identified.select("doc_id", F.explode("spans.value").alias("value")).distinct()
+    values = (identified.select("doc_id", F.explode("spans").alias("span"))
+              .select("doc_id", F.explode(entities(F.col("span"))).alias("value")).distinct()
               .groupBy("value").agg(F.count(F.lit(1)).alias("with_value")))
     together = stored(together.join(values, "value"), "disclosures")
     wanted = checked_broadcast(together.select("term").distinct())
@@ -219,4 +235,4 @@ def find_private_data(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     base = listed(F.col("spans"))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), F.concat_ws(
-        ",", F.nullif(base, F.lit("")), F.nullif(listed(F.col("terms")), F.lit(""))).alias("spans"))
+        ",", F.nullif(base, F.lit("")), F.nullif(listed(F.array_sort("terms")), F.lit(""))).alias("spans"))
