@@ -103,14 +103,19 @@ def pack_slice(ids: list[int], hashes: list[np.ndarray], buckets: int) -> pa.Rec
     bucket = (window[send] % np.uint64(buckets)).astype(np.int32)
     by_bucket = np.argsort(bucket, kind="stable")
     edges = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-    doc_bytes, first_bytes = planes(deltas(docs)), planes(deltas(firsts))
-    for b in range(buckets):
+
+    def located(at: np.ndarray) -> tuple[bytes, bytes, bytes]:
+        """The places ``at``, with the ids and first places of only the documents that they lie in."""
+        held = of[at]
+        held = held[np.flatnonzero(np.diff(held, prepend=-1))]
+        return planes(deltas(at)), planes(deltas(docs[held])), planes(deltas(firsts[held]))
+
+    for b in np.flatnonzero(np.diff(edges)).tolist():
         at = send[by_bucket[edges[b]:edges[b + 1]]]
-        if len(at):
-            rows.append((b, window[at].tobytes(), planes(deltas(at)), doc_bytes, first_bytes))
+        rows.append((b, window[at].tobytes(), *located(at)))
     settled = np.flatnonzero(repeated).astype(np.uint32)
     if len(settled):
-        rows.append((int(docs[0] % buckets), None, planes(deltas(settled)), doc_bytes, first_bytes))
+        rows.append((int(docs[0] % buckets), None, *located(settled)))
     return pa.record_batch([pa.array(c, t) for c, t in zip(
         zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 4), strict=True)],
         names=["bucket", "hashes", "gaps", "docs", "firsts"])
