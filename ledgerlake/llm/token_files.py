@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import documents, stored
+from ledgerlake.operators.joins import checked_broadcast
 from ledgerlake.session import run_folder
 
 MAX_CODE_BITS = 20
@@ -36,7 +37,7 @@ CACHED_WORDS = 500_000
 WORD_START = re.compile(r" (?=[^\s]|[\x1c-\x1f])")
 WIDE_SPACE = re.compile(r" (?:\s|\Z)")
 
-IDS = "part int, block int, doc_ids array<long>, counts array<long>, n_ids long, ids binary"
+IDS = "part int, block int, before long, doc_ids array<long>, counts array<long>, n_ids long, ids binary"
 
 
 class WordTokenizer:
@@ -193,7 +194,7 @@ def token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
     """The ids of all documents in ascending doc_id order, in blocks of whole documents."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, block = word_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        words, part, block, before = word_tokenizer(tokenizer), TaskContext.get().partitionId(), 0, 0
         kind = id_kind(len(words.starts_word))
         doc_ids: list[int] = []
         codes: list[bytes] = []
@@ -202,9 +203,9 @@ def token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
             ids = np.frombuffer(b"".join(codes), "<u4").astype(kind)
             counts = [len(c) // 4 for c in codes]
             return pa.RecordBatch.from_pylist([{
-                "part": part, "block": block, "doc_ids": doc_ids, "counts": counts,
+                "part": part, "block": block, "before": before, "doc_ids": doc_ids, "counts": counts,
                 "n_ids": sum(counts), "ids": ids.tobytes()}], pa.schema([
-                    ("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+                    ("part", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                     ("counts", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("ids", pa.binary())]))
 
         held = 0
@@ -217,7 +218,7 @@ def token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
                     held += len(code) // 4
                     if held >= BLOCK_TOKENS:
                         yield full()
-                        doc_ids, codes, held, block = [], [], 0, block + 1
+                        doc_ids, codes, held, block, before = [], [], 0, block + 1, before + held
         if doc_ids:
             yield full()
 
@@ -232,7 +233,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, limit: int = M
     """Encode all texts and write ``path``/blocks and ``path``/code.
 
     Blocks follow one another in ascending doc_id order (by ``part``, then ``block``);
-    ``start`` counts the ids before a block.  Null and empty texts have only the end
+    ``before`` counts the ids of a part before a block.  Null and empty texts have only the end
     id; repeated rows are written each; an empty table gives files without rows.
     """
     ids, kind = token_ids(docs, tokenizer), id_kind(len(word_tokenizer(tokenizer).starts_word))
@@ -259,9 +260,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, limit: int = M
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
                 bits, offsets = pack(np.frombuffer(row["ids"][0].as_buffer(), kind), lengths, codes)
-                yield pa.record_batch([*(row[c] for c in ("part", "block", "doc_ids", "counts", "n_ids")),
+                yield pa.record_batch([*(row[c] for c in ("part", "block", "before", "doc_ids", "counts", "n_ids")),
                                        pa.array([bits]), pa.array([offsets])],
-                                      names=["part", "block", "doc_ids", "counts", "n_ids", "bits", "offsets"])
+                                      names=["part", "block", "before", "doc_ids", "counts", "n_ids", "bits", "offsets"])
 
     blocks = ids.mapInArrow(compress, IDS.replace("ids binary", "bits binary, offsets binary"))
     blocks.write.option("compression", "none").parquet(f"{path}/blocks")
@@ -292,14 +293,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 data = pa.py_buffer(ids.astype("<u4").tobytes())
                 cuts = pa.py_buffer(np.append(0, ends * 4).astype(np.int64).tobytes())
                 yield pa.record_batch([
-                    block["doc_ids"].values, pa.array(ends - counts + block["start"].as_py()), pa.array(counts),
+                    block["doc_ids"].values, pa.array(ends - counts + block["start"].as_py() + block["before"].as_py()), pa.array(counts),
                     pa.Array.from_buffers(pa.large_binary(), len(counts), [None, cuts, data]).cast(pa.binary())],
                     names=["doc_id", "start", "n_tokens", "ids"])
 
-    # One row per block, of half a million ids or more.
-    before = Window.partitionBy(F.lit(0)).orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("part", "block", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
-    return blocks.join(F.broadcast(starts), ["part", "block"]).mapInArrow(
+    # Only the totals of the parts, one small row for many blocks, are summed up in a single order.
+    earlier = Window.partitionBy(F.lit(0)).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    return blocks.join(checked_broadcast(starts), "part").mapInArrow(
         decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
