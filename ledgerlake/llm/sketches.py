@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.common import documents
 from ledgerlake.llm.hashing import mixed, word_hashes
 from ledgerlake.llm.repeats import BASE, BASE_INVERSE, powers
+from ledgerlake.operators.joins import checked_broadcast
 
 CELLS = 36
 HASHES = 3
@@ -158,10 +159,10 @@ def with_following(docs: DataFrame) -> DataFrame:
     above = Window.partitionBy(F.lit(0)).orderBy("range")
     heads = heads.select("doc_id", F.coalesce(
         F.lead("range").over(above), F.min("range").over(Window.partitionBy(F.lit(0)))).alias("to"))
-    return (docs.withColumn("range", range_of("doc_id")).join(F.broadcast(heads), "doc_id", "left")
+    return (docs.withColumn("range", range_of("doc_id")).join(checked_broadcast(heads), "doc_id", "left")
             .select("doc_id", "text", F.posexplode(F.when(F.col("to").isNull(), F.array("range"))
                                                    .otherwise(F.array("range", "to"))).alias("guest", "range"))
-            .repartition(n, "range").sortWithinPartitions("range", "guest", F.desc("doc_id"), "text"))
+            .repartitionById(len(bounds) + 1, "range").sortWithinPartitions("range", "guest", F.desc("doc_id"), "text"))
 
 
 def fingerprint_batch(rows: list[tuple]) -> pa.RecordBatch:
