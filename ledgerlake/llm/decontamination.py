@@ -88,35 +88,54 @@ def windows(docs: DataFrame, items: DataFrame, step: int) -> DataFrame:
             .select("doc_id", F.greatest(F.col("at") - F.col("within"), F.lit(0)).alias("start"), "length").distinct())
 
 
+def short_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that hold the words of an item of fewer than ``WORDS`` words, in a row."""
+    lengths = [r[0] for r in items.select(F.size("words")).distinct().collect()]
+
+    def runs(n: int) -> Column:
+        """All runs of ``n`` words, joined by spaces."""
+        last = F.size("words") - n
+        starts = F.when(last >= 0, F.sequence(F.lit(1), last + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.array_join(F.slice("words", i, n), " "))
+
+    held = docs.select("doc_id", words_of(F.col("text")).alias("words")).select("doc_id", F.explode(F.array_distinct(
+        F.concat(F.array().cast("array<string>"), *map(runs, lengths)))).alias("run"))
+    wanted = checked_broadcast(items.select("item_id", F.array_join("words", " ").alias("run")))
+    return held.join(wanted, "run").select("doc_id", "item_id", F.lit(1.0).alias("similarity"))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
                       radius: int = RADIUS) -> DataFrame:
     """(doc_id, item_id, similarity) of every item that a document holds, nearly or exactly.
 
     Similarity is the weight of the shingles in common over the weight of all shingles
-    of window and item.  Items with fewer than five words (null and empty ones too) are
-    too short to tell and match nothing, as do such documents.  Items that repeat are
+    of window and item.  An item with fewer than five words is found where exactly its
+    words follow one another (similarity 1).  Null and empty items and documents match nothing.  Items that repeat are
     reported each; of several windows the most similar counts.
     """
     docs = docs.select("doc_id", "text")
-    items = stored(benchmark.select("item_id", words_of(F.col("text")).alias("words"))
-                   .where(F.size("words") >= WORDS), "items")
+    every = stored(benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0), "items")
+    items = every.where(F.size("words") >= WORDS)
     shortest = items.agg(F.min(F.size("words"))).first()[0] or WORDS
     met = stored(windows(docs, items, min(LONGEST_STEP, max(1, (shortest - WORDS + 1) // 2))), "windows")
     per_doc = checked_broadcast(met.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("windows")))
     cut = (docs.join(per_doc, "doc_id").select("doc_id", words_of(F.col("text")).alias("words"), "windows")
-           .select("doc_id", F.explode(F.transform("windows", lambda w: F.slice(
-               "words", w["start"] + 1, w["length"]))).alias("words")))
+           .select("doc_id", F.explode(F.transform("windows", lambda w: F.struct(
+               w["length"].alias("length"), F.slice("words", w["start"] + 1, w["length"]).alias("words")))).alias("w"))
+           .select("doc_id", "w.*"))
 
     def hashed(rows: DataFrame, key: str) -> DataFrame:
-        sets = stored(rows.select(key, weighted_shingles(F.col("words")).alias(f"{key}_set")), "shingles")
+        sets = stored(rows.select(key, "length", weighted_shingles(F.col("words")).alias(f"{key}_set")), "shingles")
+        # Windows are cut for items of one length and meet only those.
         prints = stored(sets.withColumn(f"{key}_print", simhash(F.col(f"{key}_set"))), "fingerprints")
         return prints.withColumn("block", F.explode(blocks(F.col(f"{key}_print"), radius)))
 
     near = F.bit_count(F.col("doc_id_print").bitwiseXOR(F.col("item_id_print"))) <= radius
-    pairs = hashed(cut, "doc_id").join(checked_broadcast(hashed(items, "item_id")), "block").where(near)
+    pairs = hashed(cut, "doc_id").join(checked_broadcast(hashed(items.withColumn("length", F.size("words")), "item_id")), ["length", "block"]).where(near)
     common = weight(F.array_intersect("doc_id_set", "item_id_set"))
     alike = common / (weight(F.col("doc_id_set")) + weight(F.col("item_id_set")) - common)
-    return (pairs.select("doc_id", "item_id", alike.alias("similarity")).where(F.col("similarity") >= similarity)
+    found = pairs.select("doc_id", "item_id", alike.alias("similarity")).where(F.col("similarity") >= similarity)
+    return (found.unionByName(short_matches(docs, every.where(F.size("words") < WORDS)))
             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")))
 
 

@@ -325,11 +325,12 @@ def test_benchmark_items_are_found(spark, docs, none):
                                       "item_id long, text string")
     held = spark.createDataFrame([
         (100, text(32, 500) + "\n" + item.upper() + " " + text(33, 9)), (101, " ".join(words[2:])),
-        (102, " ".join(words[:15]) + " " + text(34, 60)), (103, text(35, 3) + " " + other), (104, "too short"), (105, None)],
+        (102, " ".join(words[:15]) + " " + text(34, 60)), (103, text(35, 3) + " " + other), (104, "too short"), (105, None),
+        (106, "far TOO\nshort, too short"), (107, "short too")],
         "doc_id long, text string")
     got = {(r["doc_id"], r["item_id"]): r["similarity"]
            for r in decontamination.benchmark_matches(held, benchmark).collect()}
-    assert set(got) == {(100, 1), (101, 1), (103, 2)} and got[100, 1] == 1.0
+    assert set(got) == {(100, 1), (101, 1), (103, 2), (104, 3), (106, 3)} and got[100, 1] == got[106, 3] == 1.0
     assert decontamination.benchmark_matches(docs, benchmark).count() == 0
     assert decontamination.benchmark_matches(none, benchmark).count() == 0
     assert decontamination.benchmark_matches(held, benchmark.limit(0)).count() == 0
@@ -350,3 +351,10 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     assert corpus_pipeline.run(spark, small_dir).count() > 0
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, small_dir).columns == docs.columns
+
+
+def test_packed_windows_name_only_their_own_documents():
+    rng = np.random.default_rng(5)
+    hashes = [rng.integers(0, 1 << 63, 3).astype(np.uint64) for _ in range(500)]
+    packed = repeats.pack_slice(list(range(500)), hashes, 400)
+    assert sum(len(x.as_py()) for x in packed["docs"]) <= 8 * 1500
