@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.ledger import start_balance
@@ -49,48 +52,83 @@ def record_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def ledger_by_delivery(cleaned: DataFrame) -> DataFrame:
-    """The current ledger as it stood after each delivery: ``as_of`` and the ledger's rows.
-
-    Only the labels and landing times of the deliveries reach the driver.
-    """
-    labels = cleaned.groupBy(DELIVERY).agg(F.max(LANDED_AT).alias(LANDED_AT)).collect()
-    if not labels:
-        return cleaned.withColumn("as_of", F.col(DELIVERY))
-    known = F.array(*[F.struct(F.lit(r[DELIVERY]).alias("label"), F.lit(r[LANDED_AT]).alias("at")) for r in labels])
+def valid_rows(cleaned: DataFrame, times: list) -> DataFrame:
+    """The ledger's row versions with ``since`` and ``until``: the deliveries (places in ``times``) that each is current for."""
+    known = F.array(*[F.lit(t) for t in times])
     replaced = F.lead(LANDED_AT).over(Window.partitionBy("trans_id").orderBy(LANDED_AT))
-    valid = F.filter(known, lambda d: (d["at"] >= F.col(LANDED_AT))
-                     & (F.col("replaced").isNull() | (d["at"] < F.col("replaced"))))
-    return (cleaned.withColumn("replaced", replaced).withColumn("as_of", F.explode(valid))
-            .withColumn("as_of", F.col("as_of.label")))
+    start = start_balance(F.col("balance"), F.col("amount"), F.col("type"))
+    return (cleaned.withColumn("replaced", replaced).select(
+        "account_id", "trans_id", "date", "balance", start.alias("start_balance"),
+        F.size(F.filter(known, lambda t: t < F.col(LANDED_AT))).alias("since"),
+        F.when(F.col("replaced").isNull(), len(times)).otherwise(
+            F.size(F.filter(known, lambda t: t < F.col("replaced")))).alias("until")).where("since < until"))
 
 
-def unexplained_rows(ledger: DataFrame) -> DataFrame:
-    """Rows that start from a balance which no other row of that day, or of the account's day before, left.
+def days_before(days: pd.DataFrame, deliveries: int) -> pd.DataFrame:
+    """For each day of one account, the latest earlier day with rows and the deliveries for which it is that.
 
-    Each row offers its balance to its own day and to the account's next day with rows.
-    Offers and rows meet by account, day and value, so a busy account spreads over many tasks.
+    ``days`` has ``date``, ``since`` and ``until``.  The days are walked in order, and
+    ``latest`` holds the last day seen so far as each delivery knows it.
     """
-    account = ["as_of", "account_id"]
-    start = start_balance(F.col("balance"), F.col("amount"), F.col("type"))
-    days = Window.partitionBy(*account).orderBy("date")
-    calendar = ledger.select(*account, "date").distinct().select(
-        *account, "date", F.lead("date").over(days).alias("next_date"), F.lag("date").over(days).isNull().alias("first_day"))
-    rows = checkpointed(ledger.select(*account, "trans_id", "date", "balance", start.alias("start_balance"))
-                        .join(calendar, [*account, "date"]))
-    offers = (rows.select(*account, "trans_id", F.col("balance").alias("start_balance"),
-                          F.explode(F.array("date", "next_date")).alias("date")).where("date IS NOT NULL")
-              .groupBy(*account, "date", "start_balance").agg(F.min("trans_id").alias("low"), F.max("trans_id").alias("high")))
-    from_another = F.coalesce((F.col("low") != F.col("trans_id")) | (F.col("high") != F.col("trans_id")), F.lit(False))
-    opening = F.col("first_day") & (F.col("start_balance") == 0)
-    return rows.join(offers, [*account, "date", "start_balance"], "left").where(~from_another & ~opening).select(
-        F.col("as_of").alias("delivery"), "trans_id", "account_id", "date", "start_balance")
+    latest, found = np.full(deliveries, None, object), []
+    for day, rows in days.sort_values("date").groupby("date", sort=False):
+        held = np.zeros(deliveries, bool)
+        for since, until in zip(rows["since"], rows["until"], strict=True):
+            held[since:until] = True
+        places = np.flatnonzero(held)
+        before = latest[places]
+        cuts = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (np.diff(places) > 1)))
+        for first, end in zip(cuts, [*cuts[1:], len(places)], strict=True):
+            found.append((days["account_id"].iloc[0], day, before[first], places[first], places[end - 1] + 1))
+        latest[places] = day
+    return pd.DataFrame(found, columns=["account_id", "date", "day_before", "first", "end"])
+
+
+def unexplained_rows(rows: DataFrame, deliveries: int) -> DataFrame:
+    """Rows and deliveries (``place``) for which no other row of that day, or of the account's day before, left the starting balance.
+
+    No row is copied per delivery: rows and the balances they may start from carry
+    the deliveries they hold for, and only gaps are laid out.  They meet by account, day
+    and value, so a busy account spreads over many tasks.  One account's days, which the calendar
+    bounds, are walked together.
+    """
+    rows = checkpointed(rows)
+    days = rows.select("account_id", "date", "since", "until").distinct().groupBy("account_id").applyInPandas(
+        lambda days: days_before(days, deliveries), "account_id long, date date, day_before date, first int, end int")
+    # At most one entry per pair of deliveries, however many rows left the same balance.
+    offers = rows.groupBy("account_id", "date", F.col("balance").alias("start_balance"), "since", "until").agg(
+        F.min("trans_id").alias("low"), F.max("trans_id").alias("high")).groupBy("account_id", "date", "start_balance").agg(
+        F.collect_list(F.struct("since", "until", "low", "high")).alias("offers"))
+    earlier = offers.select("account_id", F.col("date").alias("day_before"), "start_balance", F.col("offers").alias("earlier"))
+    none = F.array().cast(offers.schema["offers"].dataType)
+    met = (rows.join(days, ["account_id", "date"]).withColumn("first", F.greatest("first", "since"))
+           .withColumn("end", F.least("end", "until")).where("first < end")
+           .join(offers, ["account_id", "date", "start_balance"], "left")
+           .join(earlier, ["account_id", "day_before", "start_balance"], "left")
+           .withColumn("offers", F.concat(F.coalesce("offers", none), F.coalesce("earlier", none))))
+
+    def explained(first: Column, end: Column) -> Column:
+        return F.exists("offers", lambda o: (o["since"] <= first) & (o["until"] >= end) & (
+            (o["low"] != F.col("trans_id")) | (o["high"] != F.col("trans_id"))))
+
+    opening = F.col("day_before").isNull() & F.coalesce(F.col("start_balance") == 0, F.lit(False))
+    return (met.where(~opening & ~explained(F.col("first"), F.col("end")))
+            .withColumn("place", F.explode(F.sequence("first", F.col("end") - 1)))
+            .where(~explained(F.col("place"), F.col("place") + 1))
+            .select("place", "trans_id", "account_id", "date", "start_balance"))
 
 
 def ledger_gaps_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    """After each delivery, the ledger rows whose starting balance no delivered row explains."""
+    """After each delivery, the ledger rows whose starting balance no delivered row explains.
+
+    Only the labels and landing times of the deliveries reach the driver.
+    """
     cleaned = clean_rows(read_source(spark, source_dir, "trans"), spec("trans"), keep_lineage=True)
-    return unexplained_rows(ledger_by_delivery(cleaned))
+    order = [tuple(r) for r in cleaned.groupBy(DELIVERY).agg(F.max(LANDED_AT).alias("at")).orderBy("at", DELIVERY).collect()]
+    labels = F.array(*[F.lit(label) for label, _ in order]).cast("array<string>")
+    times = [at for _, at in order]
+    gaps = unexplained_rows(valid_rows(cleaned, times or [datetime(1970, 1, 1)]), max(1, len(times)))
+    return gaps.select(F.get(labels, F.col("place")).alias("delivery"), "trans_id", "account_id", "date", "start_balance")
 
 
 # --- The same results in SQL, over the source tables -------------------------
