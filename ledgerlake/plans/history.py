@@ -6,7 +6,7 @@ from datetime import datetime
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,24 +64,27 @@ def valid_rows(cleaned: DataFrame, times: list) -> DataFrame:
             F.size(F.filter(known, lambda t: t < F.col("replaced")))).alias("until")).where("since < until"))
 
 
-def days_before(days: pd.DataFrame, deliveries: int) -> pd.DataFrame:
+def days_before(rows: pa.Table, deliveries: int) -> pa.Table:
     """For each day of one account, the latest earlier day with rows and the deliveries for which it is that.
 
-    ``days`` has ``date``, ``since`` and ``until``.  The days are walked in order, and
-    ``latest`` holds the last day seen so far as each delivery knows it.
+    ``rows`` has ``date``, ``since`` and ``until``.  Days and deliveries span a table, in
+    which each delivery's last day so far is carried down over the days it has no rows for.
     """
-    latest, found = np.full(deliveries, None, object), []
-    for day, rows in days.sort_values("date").groupby("date", sort=False):
-        held = np.zeros(deliveries, bool)
-        for since, until in zip(rows["since"], rows["until"], strict=True):
-            held[since:until] = True
-        places = np.flatnonzero(held)
-        before = latest[places]
-        cuts = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (np.diff(places) > 1)))
-        for first, end in zip(cuts, [*cuts[1:], len(places)], strict=True):
-            found.append((days["account_id"].iloc[0], day, before[first], places[first], places[end - 1] + 1))
-        latest[places] = day
-    return pd.DataFrame(found, columns=["account_id", "date", "day_before", "first", "end"])
+    dates, day = np.unique(rows["date"].to_numpy(), return_inverse=True)
+    steps = np.zeros((len(dates), deliveries + 1), np.int64)
+    np.add.at(steps, (day, rows["since"].to_numpy()), 1)
+    np.add.at(steps, (day, rows["until"].to_numpy()), -1)
+    held = np.cumsum(steps, axis=1)[:, :-1] > 0
+    before = np.full(held.shape, -1)
+    before[1:] = np.maximum.accumulate(np.where(held, np.arange(len(dates))[:, None], -1))[:-1]
+    goes_on = held[:, 1:] & held[:, :-1] & (before[:, 1:] == before[:, :-1])
+    apart = np.zeros((len(dates), 1), bool)
+    at, first = np.nonzero(held & ~np.hstack([apart, goes_on]))
+    end = np.nonzero(held & ~np.hstack([goes_on, apart]))[1] + 1
+    earlier = before[at, first]
+    return pa.table([pa.array(np.repeat(rows["account_id"][0].as_py(), len(at)), pa.int64()), pa.array(dates[at], pa.date32()),
+                     pa.array(dates[earlier], pa.date32(), mask=earlier < 0), pa.array(first, pa.int32()), pa.array(end, pa.int32())],
+                    names=["account_id", "date", "day_before", "first", "end"])
 
 
 def unexplained_rows(rows: DataFrame, deliveries: int) -> DataFrame:
@@ -93,7 +96,7 @@ def unexplained_rows(rows: DataFrame, deliveries: int) -> DataFrame:
     bounds, are walked together.
     """
     rows = checkpointed(rows)
-    days = rows.select("account_id", "date", "since", "until").distinct().groupBy("account_id").applyInPandas(
+    days = rows.select("account_id", "date", "since", "until").distinct().groupBy("account_id").applyInArrow(
         lambda days: days_before(days, deliveries), "account_id long, date date, day_before date, first int, end int")
     # At most one entry per pair of deliveries, however many rows left the same balance.
     offers = rows.groupBy("account_id", "date", F.col("balance").alias("start_balance"), "since", "until").agg(
