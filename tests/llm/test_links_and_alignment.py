@@ -110,6 +110,11 @@ def test_fragments_are_associative(tokenizers):
             assert one.whole().times.tolist() == whole.times.tolist()
 
 
+def test_counts_are_not_gathered_in_lists(docs):
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in (alignment.FIRST_TOKENIZER, alignment.SECOND_TOKENIZER)]
+    assert "collect_list" not in alignment.aligned(docs, *files)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_alignment_of_an_empty_table(spark):
     folder = os.environ["TOKENIZER_DIR"]
     files = [os.path.join(folder, f) for f in (alignment.FIRST_TOKENIZER, alignment.SECOND_TOKENIZER)]
