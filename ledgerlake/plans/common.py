@@ -17,6 +17,11 @@ def scratch_lake(spark: SparkSession, purpose: str) -> Lake:
     return Lake(run_folder(spark, purpose))
 
 
+def cleaned_from_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Cleaned rows of all deliveries with their repeats, for questions that repeats do not change."""
+    return clean_rows(read_source(spark, source_dir, table), spec(table))
+
+
 def bronze_from_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Bronze rows of ``table`` computed straight from its source dataset."""
     return bronze_rows(read_source(spark, source_dir, table), spec(table))

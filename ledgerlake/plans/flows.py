@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_start
 from ledgerlake.operators.panel import account_month_spine, ledger_calendar
-from ledgerlake.plans.common import bronze_from_source, current_from_source
+from ledgerlake.plans.common import bronze_from_source, cleaned_from_source, current_from_source
 from ledgerlake.plans.current import (
     ACCOUNT_LATEST_SQL,
     DISTRICT_LATEST_SQL,
@@ -68,8 +68,9 @@ def order_coverage(orders: DataFrame, payments: DataFrame, spine: DataFrame) ->
     committed = amounts_by_purpose(orders, ["account_id"], "committed")
     paid = amounts_by_purpose(payments.withColumn("month", month_start(F.col("date"))), ["account_id", "month"], "paid")
     nothing = F.lit(0).cast("decimal(18,2)")
+    # Without the hint Spark takes the spine for as small as the accounts and sends it whole to every executor.
     return (
-        spine.select("account_id", "month").join(committed, "account_id").join(paid, ["account_id", "month"], "left")
+        spine.select("account_id", "month").join(committed.hint("shuffle_hash"), "account_id").join(paid, ["account_id", "month"], "left")
         .withColumns({c: F.coalesce(c, nothing) for c in ("loan_paid", "household_paid")})
         .select("account_id", "month", "loan_committed", "loan_paid", "household_committed", "household_paid",
                 ((F.col("loan_paid") >= F.col("loan_committed"))
@@ -80,7 +81,7 @@ def order_coverage(orders: DataFrame, payments: DataFrame, spine: DataFrame) ->
 def standing_order_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each month's loan and household payments cover the committed standing orders."""
     accounts = bronze_from_source(spark, source_dir, "bank_account")
-    spine = account_month_spine(accounts, ledger_calendar(bronze_from_source(spark, source_dir, "trans")))
+    spine = account_month_spine(accounts, ledger_calendar(cleaned_from_source(spark, source_dir, "trans")))
     return order_coverage(current_from_source(spark, source_dir, "standing_order"),
                           current_from_source(spark, source_dir, "trans"), spine)
 
