@@ -6,13 +6,19 @@ a walk exists if the rows hang together and every balance is left as often as it
 reached, but for the day's first and last.  It is the only one if no two balances are
 met twice in turns (a, b, a, b): the rows between could then change places.
 
-No step needs a day's rows together.  Balances are counted by account, day and value;
-rows are chained balance by balance, and their places come from following the chain in
-doubling strides.  A day with a large part of all rows is spread like any other rows.
+Nearly all days have a few rows, and each of these is walked by itself.  For days with
+more than ``ROWS_AT_ONCE`` rows no step needs them together: balances are counted by
+account, day and value; rows are chained balance by balance, and their places come from
+following the chain in doubling strides.  A day with a large part of all rows is spread
+like any other rows.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +29,8 @@ from ledgerlake.session import stored
 DAY = ["account_id", "date"]
 # Running sums within a day are taken over so many places at a time.
 PLACES_PER_BLOCK = 100_000
+# Days up to this size are walked whole, by one task.
+ROWS_AT_ONCE = 10_000
 
 
 def day_shapes(rows: DataFrame) -> DataFrame:
@@ -117,6 +125,86 @@ def searched(rows: DataFrame, days: DataFrame) -> DataFrame:
         F.shiftright("edge", 1).alias("trans_id"), (F.col("place") + 1).alias("position"))
 
 
+def spread_orders(rows: DataFrame) -> DataFrame:
+    """Orders, positions and closing balances of days of any size, without a day's rows together."""
+    days = day_shapes(rows)
+    found = stored(searched(rows, days.where("orders is null")), "positions")
+    position = F.when(F.col("n") == 1, F.lit(1).cast("long")).otherwise(F.col("position"))
+    return rows.join(days, DAY).join(found, "trans_id", "left").select(
+        "trans_id", *DAY, F.coalesce("orders", F.when(F.col("position").isNull(), "several").otherwise("one")).alias("orders"),
+        position.alias("position"), F.col("closing").alias("closing_balance"))
+
+
+def walk(steps: list[tuple]) -> tuple[str, list[int] | None, object]:
+    """How many orders the (source, target) steps of a day have, each step's place if there is one order, and the last balance."""
+    onward, surplus = defaultdict(list), Counter()
+    for i, (source, target) in enumerate(steps):
+        onward[source].append(i)
+        surplus[source] += 1
+        surplus[target] -= 1
+    uneven = {value: n for value, n in surplus.items() if n}
+    if sum(map(abs, uneven.values())) > 2:
+        return "none", None, None
+    begin = next((value for value, n in uneven.items() if n > 0), steps[0][0])
+    # Go on while there is a step to take; what is left out on the way is put in from behind.
+    open_, taken = [(begin, None)], []
+    while open_:
+        ahead = onward[open_[-1][0]]
+        if ahead:
+            i = ahead.pop()
+            open_.append((steps[i][1], i))
+        else:
+            taken.append(open_.pop())
+    if len(taken) <= len(steps):
+        return "none", None, None
+    taken.reverse()
+    if not uneven and len(steps) > 1:
+        # A round trip can begin, and so end, at each of its balances.
+        return "several", None, begin if len(surplus) == 1 else None
+    last, seen, within = taken[-1][0], Counter(value for value, _ in taken), []
+    for value, _ in taken:
+        if seen[value] == 1:
+            continue
+        if seen[value] > 2 or (value in within and within[-1] != value):
+            return "several", None, last
+        if within and within[-1] == value:
+            within.pop()
+        else:
+            within.append(value)
+    places = [0] * len(steps)
+    for place, (_, i) in enumerate(taken[1:], 1):
+        places[i] = place
+    return "one", places, last
+
+
+def walked(rows: DataFrame) -> DataFrame:
+    """Like ``spread_orders``, for days that fit in one task."""
+    def cents(name: str) -> F.Column:
+        return (F.col(name) * 100).cast("long").alias(name)
+
+    days = rows.groupBy(*DAY).agg(F.collect_list(F.struct("trans_id", cents("source"), cents("target"))).alias("steps"))
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = batch["steps"]
+            sources, targets = (steps.values.field(k).to_pylist() for k in (1, 2))
+            cuts = steps.offsets.to_pylist()
+            orders, positions, closing = [], [], []
+            for a, b in zip(cuts, cuts[1:], strict=False):
+                kind, places, last = walk(list(zip(sources[a:b], targets[a:b], strict=True)))
+                orders.append(kind)
+                positions.append(places)
+                closing.append(last)
+            yield pa.record_batch([*(batch[c] for c in DAY), pa.ListArray.from_arrays(steps.offsets, steps.values.field(0)),
+                                   pa.array(orders, pa.string()), pa.array(positions, pa.list_(pa.int64())), pa.array(closing, pa.int64())],
+                                  names=[*DAY, "ids", "orders", "positions", "closing"])
+
+    found = days.mapInArrow(order, "account_id long, date date, ids array<long>, orders string, positions array<long>, closing long")
+    balance = (F.col("closing").cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+    return found.select(*DAY, "orders", balance.alias("closing_balance"), F.posexplode("ids").alias("at", "trans_id"), "positions").select(
+        "trans_id", *DAY, "orders", F.get("positions", F.col("at")).alias("position"), "closing_balance")
+
+
 def order_within_days(ledger: DataFrame) -> DataFrame:
     """Each row's place in its day, if the balances leave only one order, and the day's closing balance.
 
@@ -124,10 +212,10 @@ def order_within_days(ledger: DataFrame) -> DataFrame:
     order; the closing balance is given if all orders agree on it.
     """
     source = start_balance(F.col("balance"), F.col("amount"), F.col("type"))
-    rows = stored(ledger.select("trans_id", *DAY, source.alias("source"), F.col("balance").alias("target")), "day-rows")
-    days = day_shapes(rows)
-    found = stored(searched(rows, days.where("orders is null")), "positions")
-    position = F.when(F.col("n") == 1, F.lit(1).cast("long")).otherwise(F.col("position"))
-    return rows.join(days, DAY).join(found, "trans_id", "left").select(
-        "trans_id", *DAY, F.coalesce("orders", F.when(F.col("position").isNull(), "several").otherwise("one")).alias("orders"),
-        position.alias("position"), F.col("closing").alias("closing_balance"))
+    rows = stored(ledger.select("trans_id", *DAY, source.alias("source"), F.col("balance").alias("target")).repartition(*DAY)
+                  .withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy(*DAY))), "day-rows")
+    alone = rows.where("rows = 1").select("trans_id", *DAY, F.lit("one").alias("orders"), F.lit(1).cast("long").alias("position"),
+                                          F.col("target").alias("closing_balance"))
+    found = alone.unionByName(walked(rows.where(F.col("rows").between(2, ROWS_AT_ONCE))))
+    busy = rows.where(F.col("rows") > ROWS_AT_ONCE).drop("rows")
+    return found if busy.isEmpty() else found.unionByName(spread_orders(busy))

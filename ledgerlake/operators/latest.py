@@ -23,5 +23,6 @@ def latest_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFra
     the remaining columns still order ties so reruns pick the same row.
     """
     order = [F.col(LANDED_AT).desc()] + [F.col(c).asc_nulls_last() for c in columns if c != key]
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    # Dealt out first, or every task that reads a file would sort its part of it as well.
+    ranked = rows.repartition(key).withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
     return ranked.where(F.col("_rank") == 1).select(*columns, LANDED_AT)

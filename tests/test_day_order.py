@@ -7,6 +7,9 @@ from datetime import date
 from decimal import Decimal
 from itertools import permutations
 
+import pytest
+
+from ledgerlake.operators import day_order
 from ledgerlake.operators.day_order import order_within_days
 from ledgerlake.plans.ledger import ledger_row_order
 
@@ -33,7 +36,9 @@ def days_of(found) -> dict:
     return days
 
 
-def test_small_days_equal_all_permutations(spark):
+@pytest.mark.parametrize("at_once", [0, day_order.ROWS_AT_ONCE])
+def test_small_days_equal_all_permutations(spark, at_once, monkeypatch):
+    monkeypatch.setattr(day_order, "ROWS_AT_ONCE", at_once)
     rng = random.Random(5)
     accounts = []
     for i in range(500):
