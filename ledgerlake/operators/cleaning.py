@@ -4,7 +4,7 @@ The rules of a :class:`~ledgerlake.specs.TableSpec` run per row, in a fixed
 order: hooks, compact dates, code translation, renames, numeric coercion,
 money typing, then blank filling.  All of it is column expressions in a
 single projection, so the whole cleaning step is one code-generated stage.
-Deduplication is one ``distinct`` after the union of all deliveries.
+Deduplication is one shuffle and ``distinct`` after the union of all deliveries.
 """
 
 from __future__ import annotations
@@ -95,6 +95,16 @@ def clean_rows(raw: DataFrame, spec: TableSpec, keep_lineage: bool = False) -> D
     return df.select(*spec.bronze_columns, *extra, *lineage)
 
 
+def each_once(rows: DataFrame, dealt_by: tuple[str, ...] = ()) -> DataFrame:
+    """Every distinct row once.
+
+    Rows are dealt to tasks before they are compared: a task that reads a file would otherwise
+    hold all rows of its part of the file.  Steps that group by ``dealt_by``, or by
+    more columns, then find their rows together and do not shuffle them again.
+    """
+    return rows.repartition(*[F.col(f"`{c}`") for c in dealt_by or rows.columns]).distinct()
+
+
 def bronze_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Cleaned rows of all deliveries, each distinct row once.
 
@@ -102,4 +112,4 @@ def bronze_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     in a later delivery collapses, while a corrected row (one cell changed)
     stays beside the old one.
     """
-    return clean_rows(raw, spec).distinct()
+    return each_once(clean_rows(raw, spec), spec.dealt_by)

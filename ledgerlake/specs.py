@@ -110,6 +110,8 @@ class TableSpec:
     raw_schema: T.StructType
     bronze_columns: tuple[str, ...]
     date_fields: tuple[str, ...] = ()
+    # Rows are dealt to tasks by these columns to find repeats; by all columns if there are none.
+    dealt_by: tuple[str, ...] = ()
     translations: tuple[tuple[str, dict[str, str]], ...] = ()
     renames: dict[str, str] = field(default_factory=dict)
     numeric: tuple[tuple[str, T.DataType], ...] = ()
@@ -207,6 +209,7 @@ TRANS = TableSpec(
         "trans_id", "account_id", "date", "type", "operation", "amount", "balance",
         "k_symbol", "bank", "account",
     ),
+    dealt_by=("account_id", "date"),
     date_fields=("date",),
     translations=(
         ("k_symbol", K_SYMBOL_CODES),
