@@ -23,7 +23,7 @@ from ledgerlake.functions.ledger import DEFAULT_DEBIT_TYPES
 from ledgerlake.operators import panel as P
 from ledgerlake.operators.panel import account_panel, ledger_calendar, monthly_measures
 from ledgerlake.operators.quantiles import approx_distinct, approx_median, exact_median
-from ledgerlake.plans.common import bronze_from_source, publish, scratch_lake
+from ledgerlake.plans.common import bronze_from_source, cleaned_from_source, publish, scratch_lake
 from ledgerlake.plans.silver import (
     MODEL_INPUTS,
     account_model_from,
@@ -71,9 +71,9 @@ def cash_flow_panel(
 
 def monthly_profile(
     tm: DataFrame, am: DataFrame, debit_types: Iterable[str] = DEFAULT_DEBIT_TYPES,
-    gap_free: bool = False,
+    gap_free: bool = False, ledger: DataFrame | None = None,
 ) -> DataFrame:
-    panel = cash_flow_panel(tm, account_openings(am), debit_types, gap_free)
+    panel = cash_flow_panel(tm, account_openings(am), debit_types, gap_free, ledger)
     return panel.join(owner_segments(am), "account_id", "inner").select(*PROFILE_COLUMNS)
 
 
@@ -189,7 +189,8 @@ def account_monthly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gap-filled account-month panel with flows, counts, closing balance and owner segment."""
     lake = scratch_lake(spark, "profile")
     _, am, tm = _models(spark, source_dir)
-    return publish(spark, monthly_profile(tm, am), lake, "gold", "account_monthly_profile",
+    ledger = cleaned_from_source(spark, source_dir, "trans")
+    return publish(spark, monthly_profile(tm, am, ledger=ledger), lake, "gold", "account_monthly_profile",
                    ("account_id", "month"))
 
 
@@ -199,7 +200,8 @@ def profile_cash_withdrawals_as_debits(spark: SparkSession, source_dir: str) ->
     debit_types = ("debit", "cash withdrawal")
     lake = scratch_lake(spark, "profile-cash-debits")
     _, am, tm = _models(spark, source_dir, debit_types)
-    return publish(spark, monthly_profile(tm, am, debit_types), lake, "gold",
+    ledger = cleaned_from_source(spark, source_dir, "trans")
+    return publish(spark, monthly_profile(tm, am, debit_types, ledger=ledger), lake, "gold",
                    "account_monthly_profile_cash_debits", ("account_id", "month"))
 
 
@@ -208,7 +210,8 @@ def profile_full_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     last ledger month)."""
     lake = scratch_lake(spark, "profile-full-calendar")
     _, am, tm = _models(spark, source_dir)
-    return publish(spark, monthly_profile(tm, am, gap_free=True), lake, "gold",
+    ledger = cleaned_from_source(spark, source_dir, "trans")
+    return publish(spark, monthly_profile(tm, am, gap_free=True, ledger=ledger), lake, "gold",
                    "account_monthly_profile_full_calendar", ("account_id", "month"))
 
 
@@ -245,12 +248,13 @@ def account_month_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each account's cash flow and closing balance in every month since it opened."""
     ledger = bronze_from_source(spark, source_dir, "trans")
     accounts = bronze_from_source(spark, source_dir, "bank_account")
-    return cash_flow_panel(transaction_model_from(ledger), accounts, ledger=ledger).select(*CASH_FLOW_COLUMNS)
+    dated = cleaned_from_source(spark, source_dir, "trans")
+    return cash_flow_panel(transaction_model_from(ledger), accounts, ledger=dated).select(*CASH_FLOW_COLUMNS)
 
 
 def account_month_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every account-month the panel holds, with the account's opening month."""
-    ledger = bronze_from_source(spark, source_dir, "trans")
+    ledger = cleaned_from_source(spark, source_dir, "trans")
     accounts = bronze_from_source(spark, source_dir, "bank_account")
     return P.account_month_spine(accounts, ledger_calendar(ledger))
 
