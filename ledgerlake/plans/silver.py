@@ -129,7 +129,9 @@ def build_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     """Build both silver tables from stored bronze; one row per table with its row count."""
     bronze = stored_bronze(spark, lake, MODEL_INPUTS + ("trans",))
     am = publish(spark, account_model_from(spark, bronze), lake, "silver", "account_model")
-    tm = publish(spark, transaction_model_from(bronze["trans"]), lake, "silver",
+    # Dealt out by day once, before each row is held against the balances that others start from.
+    ledger = bronze["trans"].repartition("account_id", "date")
+    tm = publish(spark, transaction_model_from(ledger), lake, "silver",
                  "transaction_model", ("account_id", "date"))
     return spark.createDataFrame(
         [("account_model", am.count()), ("transaction_model", tm.count())],
