@@ -7,7 +7,7 @@ is handled by :class:`BronzeAppender`:
 
 * the batch is cleaned by the table's rules and deduplicated;
 * rows already stored in bronze by an earlier batch are removed with a
-  null-safe anti-join on every column;
+  null-safe anti-join on the key and a hash of every column;
 * the remaining rows are written to ``batch=<id>`` of the streaming bronze
   table with ``overwrite``.
 
@@ -28,11 +28,11 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators.cleaning import clean_rows
+from ledgerlake.operators.cleaning import clean_rows, each_once, unseen
 from ledgerlake.sources import fs
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.raw import landed_deliveries, read_raw
@@ -75,14 +75,6 @@ def read_raw_stream(spark: SparkSession, lake: Lake, table: str, files_per_batch
     return reader.parquet(lake.path("raw", table))
 
 
-def null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def stream_table_path(lake: Lake, name: str) -> str:
     return lake.path("bronze", f"{name}_stream")
 
@@ -140,7 +132,7 @@ class BronzeAppender:
         """Distinct cleaned rows; an undeclared column stays null where its delivery lacks it."""
         s = spec(self.table)
         if not extra:
-            return clean_rows(batch, s).distinct()
+            return each_once(clean_rows(batch, s), s.dealt_by)
         spark, of = batch.sparkSession, {}
         for label in [r[0] for r in batch.select(DELIVERY).distinct().collect()]:
             held = tuple(f.name for f in undeclared_columns(spark, self.lake, self.table, [label]))
@@ -148,7 +140,7 @@ class BronzeAppender:
         parts = [clean_rows(batch.where(F.col(DELIVERY).isin(labels)).drop(*{f.name for f in extra}.difference(held)), s)
                  for held, labels in of.items()]
         empty = spark.createDataFrame([], bronze_schema(spark, self.table, extra))
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, empty).distinct()
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, empty).transform(each_once, s.dealt_by)
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         s = spec(self.table)
@@ -162,8 +154,7 @@ class BronzeAppender:
             years = [r[0] for r in cleaned.select(F.year(self.year_of)).distinct().collect()]
             seen = seen.where(F.col(YEAR).isin(years))
         cols = [*s.bronze_columns, *(f.name for f in extra)]
-        seen = seen.select(*cols)
-        return cleaned.join(seen, null_safe_match(cleaned, seen, cols), "left_anti")
+        return unseen(cleaned, seen.select(*cols), s.key)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

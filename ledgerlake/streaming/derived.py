@@ -76,6 +76,11 @@ class ClosingFlagRefresher:
         spark = rows.sparkSession
         touched = rows.select("account_id", "date").distinct()
         stored = read_stream_table(spark, self.lake, self.table, before=batch_id + 1)
+        if stored.where(F.col(BATCH) < batch_id).isEmpty():
+            # Nothing is stored but these rows.
+            flag_day_closers(rows.repartition("account_id", "date")).write.mode("overwrite").parquet(
+                _batch_path(self.lake, self.name, batch_id))
+            return
         if YEAR in stored.columns:
             # At most one value per calendar year, so the list is small.
             years = [r[0] for r in touched.select(F.year("date")).distinct().collect()]
@@ -92,9 +97,12 @@ class ClosingFlagRefresher:
         if not fs.exists(spark, path):
             raise FileNotFoundError("no closing flags computed yet")
         versions = spark.read.parquet(path)
-        latest = versions.groupBy("account_id", "date").agg(F.max(BATCH).alias(BATCH))
+        # The first batch, mostly the largest, replaces nothing, so only the days of later ones are looked up.
+        first = versions.agg(F.min(BATCH)).first()[0]
+        renewed = versions.where(F.col(BATCH) > F.lit(first)).groupBy("account_id", "date").agg(F.max(BATCH).alias("renewed"))
         cols = list(spec(self.table).bronze_columns) + ["last_of_day"]
-        return versions.join(latest, ["account_id", "date", BATCH], "left_semi").select(*cols)
+        return versions.join(renewed, ["account_id", "date"], "left").where(
+            F.coalesce(F.col(BATCH) == F.col("renewed"), F.lit(True))).select(*cols)
 
 
 @dataclass
