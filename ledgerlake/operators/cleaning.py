@@ -23,6 +23,9 @@ from ledgerlake.specs import (
     TableSpec,
 )
 
+# Rows of a large table that one task takes at a time.
+ROWS_PER_TASK = 250_000
+
 
 def conform_raw(df: DataFrame, spec: TableSpec, keep_lineage: bool = False) -> DataFrame:
     """Declared raw columns with declared types; absent ones are null.
@@ -95,14 +98,20 @@ def clean_rows(raw: DataFrame, spec: TableSpec, keep_lineage: bool = False) -> D
     return df.select(*spec.bronze_columns, *extra, *lineage)
 
 
-def each_once(rows: DataFrame, dealt_by: tuple[str, ...] = ()) -> DataFrame:
+def parts_for(rows: DataFrame) -> int:
+    """So many parts that a task's share of ``rows``, and the memory it takes, stays the same however many there are."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
+
+
+def each_once(rows: DataFrame, dealt_by: tuple[str, ...] = (), parts: int | None = None) -> DataFrame:
     """Every distinct row once.
 
     Rows are dealt to tasks before they are compared: a task that reads a file would otherwise
     hold all rows of its part of the file.  Steps that group by ``dealt_by``, or by
     more columns, then find their rows together and do not shuffle them again.
     """
-    return rows.repartition(*[F.col(f"`{c}`") for c in dealt_by or rows.columns]).distinct()
+    keys = [F.col(f"`{c}`") for c in dealt_by or rows.columns]
+    return (rows.repartition(parts, *keys) if parts else rows.repartition(*keys)).distinct()
 
 
 def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
@@ -125,4 +134,4 @@ def bronze_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     in a later delivery collapses, while a corrected row (one cell changed)
     stays beside the old one.
     """
-    return each_once(clean_rows(raw, spec), spec.dealt_by)
+    return each_once(clean_rows(raw, spec), spec.dealt_by, parts_for(raw) if spec.dealt_by else None)
