@@ -9,7 +9,7 @@ can grow without bound for a busy account), every row is emitted twice, once
 keyed by the balance it ends at and once by the balance it starts from.  One
 shuffle on ``(account_id, date, value)`` then brings each ending balance
 together with any equal starting balance.  A ledger already dealt out by
-account and date is not shuffled again.
+account and date, or by account and month, is not shuffled again.
 """
 
 from __future__ import annotations
@@ -23,13 +23,23 @@ from pyspark.sql import types as T
 from ledgerlake.functions.dates import month_start
 from ledgerlake.functions.ledger import (
     DEFAULT_DEBIT_TYPES,
+    MONTH_DEALT,
     PREVIOUS_BALANCE_SCALE,
+    month_of,
     previous_balance,
 )
 
 _VALUE = T.DecimalType(18, 2)
 
 
+def dealt_by_month(ledger: DataFrame, parts: int) -> DataFrame:
+    """The ledger dealt out by account and month, so that neither days nor months are shuffled again.
+
+    The column ``_month`` tells the month of each row.
+    """
+    return ledger.withColumn(MONTH_DEALT, month_start(F.col("date"))).repartition(parts, "account_id", MONTH_DEALT)
+
+
 def with_previous_balance(
     ledger: DataFrame,
     debit_types: Iterable[str] = DEFAULT_DEBIT_TYPES,
@@ -60,16 +70,17 @@ def flag_day_closers(
         ).alias("_key"),
     )
     is_start = F.col("_key.is_start")
+    day = [c for c in ("account_id", MONTH_DEALT, "date") if c in cols]
     # Start rows only carry their key; dropping the payload keeps the shuffle narrow.
     slim = keyed.select(
         *[
-            F.col(c) if c in ("account_id", "date") else F.when(~is_start, F.col(c)).alias(c)
+            F.col(c) if c in day else F.when(~is_start, F.col(c)).alias(c)
             for c in cols
         ],
         is_start.alias("_is_start"),
         F.col("_key.value").alias("_value"),
     )
-    same_value = Window.partitionBy("account_id", "date", "_value")
+    same_value = Window.partitionBy(*day, "_value")
     started = F.max(F.col("_is_start").cast("int")).over(same_value)
     return (
         slim.withColumn("_started", started)
@@ -100,7 +111,7 @@ def month_end_balances(flagged: DataFrame) -> DataFrame:
     latest date, ties broken by the highest ``trans_id`` and then the highest balance."""
     key = _closing_key(flagged, ("date", "trans_id", "balance"))
     return (
-        flagged.groupBy("account_id", month_start(F.col("date")).alias("month"))
+        flagged.groupBy("account_id", month_of(flagged).alias("month"))
         .agg(F.max(key).alias("_c"))
         .where(F.col("_c").isNotNull())
         .select(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_start
-from ledgerlake.functions.ledger import DEFAULT_DEBIT_TYPES
+from ledgerlake.functions.ledger import DEFAULT_DEBIT_TYPES, month_of
 from ledgerlake.functions.numbers import MONEY
 
 # Upper bound on calendar months: two-digit years span at most 100 years,
@@ -56,7 +56,7 @@ def monthly_measures(
     if with_closing:
         key = F.when(F.col("last_of_day") == 1, F.struct("date", "trans_id", "balance"))
         aggs.append(F.max(key).getField("balance").alias("end_of_month_balance"))
-    out = ledger.groupBy("account_id", month_start(F.col("date")).alias("month")).agg(*aggs)
+    out = ledger.groupBy("account_id", month_of(ledger).alias("month")).agg(*aggs)
     out = out.withColumn(
         "net_cash_flow", (F.col("total_credits") - F.col("total_debits")).cast(MONEY)
     )

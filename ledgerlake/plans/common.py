@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.cleaning import bronze_rows, clean_rows
+from ledgerlake.operators.cleaning import bronze_rows, clean_rows, parts_for
+from ledgerlake.operators.closing import dealt_by_month
 from ledgerlake.operators.latest import latest_per_key
 from ledgerlake.session import run_folder
 from ledgerlake.sources.lake import Lake
@@ -27,6 +28,12 @@ def bronze_from_source(spark: SparkSession, source_dir: str, table: str) -> Data
     return bronze_rows(read_source(spark, source_dir, table), spec(table))
 
 
+def ledger_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bronze ledger, dealt out by account and month."""
+    raw = read_source(spark, source_dir, "trans")
+    return dealt_by_month(clean_rows(raw, spec("trans")), parts_for(raw)).distinct()
+
+
 def current_from_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """The current row of every key of ``table``, from its latest delivery."""
     s = spec(table)

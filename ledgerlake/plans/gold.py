@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.buckets import age_bucket
-from ledgerlake.functions.ledger import DEFAULT_DEBIT_TYPES
+from ledgerlake.functions.ledger import DEFAULT_DEBIT_TYPES, MONTH_DEALT
 from ledgerlake.operators import panel as P
 from ledgerlake.operators.panel import account_panel, ledger_calendar, monthly_measures
 from ledgerlake.operators.quantiles import approx_distinct, approx_median, exact_median
-from ledgerlake.plans.common import bronze_from_source, cleaned_from_source, publish, scratch_lake
+from ledgerlake.plans.common import bronze_from_source, cleaned_from_source, ledger_by_month, publish, scratch_lake
 from ledgerlake.plans.silver import (
     MODEL_INPUTS,
     account_model_from,
@@ -167,9 +167,9 @@ def build_gold(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def _models(spark: SparkSession, source_dir: str, debit_types=DEFAULT_DEBIT_TYPES):
-    bronze = bronze_inputs(spark, source_dir, MODEL_INPUTS + ("trans",))
+    bronze = bronze_inputs(spark, source_dir, MODEL_INPUTS)
     am = account_model_from(spark, bronze)
-    tm = transaction_model_from(bronze["trans"], debit_types)
+    tm = transaction_model_from(ledger_by_month(spark, source_dir), debit_types)
     return bronze, am, tm
 
 
@@ -179,7 +179,7 @@ def stored_profile(spark: SparkSession, source_dir: str, purpose: str):
     lake = scratch_lake(spark, purpose)
     bronze, am, tm = _models(spark, source_dir)
     am = publish(spark, am, lake, "silver", "account_model")
-    tm = publish(spark, tm, lake, "silver", "transaction_model", ("account_id", "date"))
+    tm = publish(spark, tm.drop(MONTH_DEALT), lake, "silver", "transaction_model", ("account_id", "date"))
     profile = publish(spark, monthly_profile(tm, am), lake, "gold", "account_monthly_profile",
                       ("account_id", "month"))
     return lake, bronze, am, profile
@@ -246,7 +246,7 @@ def build_gold_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def account_month_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each account's cash flow and closing balance in every month since it opened."""
-    ledger = bronze_from_source(spark, source_dir, "trans")
+    ledger = ledger_by_month(spark, source_dir)
     accounts = bronze_from_source(spark, source_dir, "bank_account")
     dated = cleaned_from_source(spark, source_dir, "trans")
     return cash_flow_panel(transaction_model_from(ledger), accounts, ledger=dated).select(*CASH_FLOW_COLUMNS)
@@ -261,7 +261,7 @@ def account_month_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_account_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ledger totals per account and month, before the panel join."""
-    return monthly_measures(bronze_from_source(spark, source_dir, "trans"))
+    return monthly_measures(ledger_by_month(spark, source_dir))
 
 
 def account_owner_segment(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from ledgerlake.operators import cleaning
 from ledgerlake.operators.closing import daily_closing_balances, flag_day_closers
-from ledgerlake.plans.common import bronze_from_source
+from ledgerlake.operators.panel import monthly_measures
+from ledgerlake.plans.common import bronze_from_source, ledger_by_month
 from ledgerlake.plans.gold import account_month_spine
 from ledgerlake.specs import spec
 
@@ -18,6 +19,11 @@ def test_closing_balances_shuffle_the_ledger_once(spark, small_dir):
     assert plan_of(found).count("Exchange hashpartitioning") == 1
 
 
+def test_monthly_measures_shuffle_the_ledger_once(spark, small_dir):
+    found = monthly_measures(flag_day_closers(ledger_by_month(spark, small_dir)), with_closing=True)
+    assert plan_of(found).count("Exchange hashpartitioning") == 1
+
+
 def test_a_larger_ledger_makes_more_tasks_not_larger_ones(spark, monkeypatch):
     ledger = spark.range(1001).selectExpr(
         "id as trans_id", "id % 50 as account_id", "'930101' as date", "'PRIJEM' as type", "1.0 as amount", "1.0 as balance")
