@@ -16,9 +16,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.ledger import DEFAULT_DEBIT_TYPES
-from ledgerlake.operators.cleaning import snake_case_columns
-from ledgerlake.operators.closing import flag_day_closers
+from ledgerlake.functions.ledger import DEFAULT_DEBIT_TYPES, MONTH_DEALT
+from ledgerlake.operators.cleaning import parts_for, snake_case_columns
+from ledgerlake.operators.closing import dealt_by_month, flag_day_closers
 from ledgerlake.operators.joins import checked_broadcast
 from ledgerlake.plans.bronze import BRONZE_SQL
 from ledgerlake.plans.common import bronze_from_source, publish, scratch_lake
@@ -129,9 +129,9 @@ def build_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     """Build both silver tables from stored bronze; one row per table with its row count."""
     bronze = stored_bronze(spark, lake, MODEL_INPUTS + ("trans",))
     am = publish(spark, account_model_from(spark, bronze), lake, "silver", "account_model")
-    # Dealt out by day once, before each row is held against the balances that others start from.
-    ledger = bronze["trans"].repartition("account_id", "date")
-    tm = publish(spark, transaction_model_from(ledger), lake, "silver",
+    # Dealt out once; a month's rows are stored together, so that monthly sums are nearly complete when read.
+    ledger = dealt_by_month(bronze["trans"], parts_for(bronze["trans"]))
+    tm = publish(spark, transaction_model_from(ledger).drop(MONTH_DEALT), lake, "silver",
                  "transaction_model", ("account_id", "date"))
     return spark.createDataFrame(
         [("account_model", am.count()), ("transaction_model", tm.count())],
