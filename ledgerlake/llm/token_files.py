@@ -36,10 +36,19 @@ CACHED_WORDS = 500_000
 # No token spans the place before a single space that a visible character follows.
 WORD_START = re.compile(r" (?=[^\s]|[\x1c-\x1f])")
 WIDE_SPACE = re.compile(r" (?:\s|\Z)")
+# Words of letters, marks and single line breaks: no token spans the place where one kind follows another.
+# Apostrophes are left out, as "'s" is a token of its own kind.
+PART = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+|\n")
 
 IDS = "part int, block int, before long, doc_ids array<long>, counts array<long>, n_ids long, ids binary"
 
 
+def parts_of(word: str) -> list[str]:
+    """The word cut into letters, marks and single line breaks, or whole if it has anything else."""
+    parts = PART.findall(word)
+    return parts if "\n\n" not in word and sum(map(len, parts)) == len(word) else [word]
+
+
 class WordTokenizer:
     """Encodes texts with a byte-level tokenizer, each distinct word only once."""
 
@@ -52,6 +61,7 @@ class WordTokenizer:
         size = self.tokenizer.get_vocab_size()
         space = self.tokenizer.encode(" ").tokens[0][:1]
         self.starts_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith(space) for i in range(size)])
+        self.line_break = self.tokenizer.encode("\n").ids[0]
         self.cache: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -69,6 +79,33 @@ class WordTokenizer:
         data, edges = ids.tobytes(), [*(cuts * 4).tolist(), 4 * len(ids)]
         return [data[a:b] for a, b in zip(edges, edges[1:], strict=False)]
 
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part that follows no space; the parts are letters or marks."""
+        lines = ["\n".join(parts[i:i + 64]) + "\n" for i in range(0, len(parts), 64)]
+        found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.array(code.ids, "<u4") for code in found])
+        data, ends = ids.tobytes(), (np.flatnonzero(ids == self.line_break) * 4).tolist()
+        return [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends, strict=False)]
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of new words; those that differ only in their marks share the work on their letters."""
+        known, older = self.cache, self.older
+        cut = {w: parts for w in words if w not in older and not w.isalpha() and len(parts := parts_of(w)) > 1}
+        new = []
+        for word in words.union([parts[0] for parts in cut.values()]).difference(cut).difference(known):
+            if word in older:
+                known[word] = older[word]
+            else:
+                new.append(word)
+        for at in range(0, len(new), 4096):
+            some = new[at:at + 4096]
+            known.update(zip(some, self.encode_words(some), strict=True))
+        later = list({part for parts in cut.values() for part in parts[1:]} - {"\n"})
+        codes = dict(zip(later, self.encode_parts(later), strict=True)) if later else {}
+        codes["\n"] = np.array([self.line_break], "<u4").tobytes()
+        for word, parts in cut.items():
+            known[word] = b"".join([known[parts[0]], *map(codes.__getitem__, parts[1:])])
+
     def words_of(self, text: str) -> list[str]:
         """Parts that are encoded on their own; a text with the string of an added token is one part."""
         if any(token in text for token in self.added):
@@ -80,22 +117,16 @@ class WordTokenizer:
         split = [self.words_of(text or "") for text in texts]
         if len(self.cache) > CACHED_WORDS:
             self.older, self.cache = self.cache, {}
-        known, older = self.cache, self.older
-        wanted = {w for words in split for w in words[1:]}.difference(known)
-        new = []
-        for word in wanted:
-            code = older.get(word)
-            if code is None:
-                new.append(word)
-            else:
-                known[word] = code
-        for at in range(0, len(new), 4096):
-            some = new[at:at + 4096]
-            known.update(zip(some, self.encode_words(some), strict=True))
+        known = self.cache
+        codes = [[*map(known.get, words[1:])] for words in split]
+        gaps = [[i for i, code in enumerate(row) if code is None] for row in codes]
+        self.learn({words[i + 1] for words, gap in zip(split, gaps, strict=True) for i in gap})
+        for words, row, gap in zip(split, codes, gaps, strict=True):
+            for i in gap:
+                row[i] = known[words[i + 1]]
         heads = self.tokenizer.encode_batch_fast([words[0] for words in split], add_special_tokens=False)
         end = np.array([END_ID], "<u4").tobytes()
-        return [b"".join([np.array(head.ids, "<u4").tobytes(), *map(known.__getitem__, words[1:]), end])
-                for head, words in zip(heads, split, strict=True)]
+        return [b"".join([np.array(head.ids, "<u4").tobytes(), *row, end]) for head, row in zip(heads, codes, strict=True)]
 
 
 @cache

@@ -160,6 +160,18 @@ def test_words_are_encoded_as_in_whole_texts():
         assert np.frombuffer(got, "<u4").tolist() == [*want.ids, token_files.END_ID]
 
 
+def test_words_that_differ_in_their_marks_share_the_work(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    text, words, encoded = "a thing thing, thing. thing!?\nThing \"thing\" thing\n\nthing it's", token_files.WordTokenizer(path), []
+    encode = words.encode_words
+    monkeypatch.setattr(words, "encode_words", lambda some: encoded.extend(some) or encode(some))
+    want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(words.encode([text])[0], "<u4").tolist() == [*want, token_files.END_ID]
+    assert sorted(encoded) == ['"', "it's", "thing", "thing\n\nthing"]
+
+
 def components_of(rows: list[tuple], words: int, percent: int) -> dict[int, int]:
     sets = {}
     for r in rows:
