@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.byte_level import WordEncoder, parts_of
 from ledgerlake.llm.common import documents, stored
 from ledgerlake.operators.joins import checked_broadcast
 from ledgerlake.session import run_folder
@@ -36,17 +37,31 @@ CACHED_WORDS = 500_000
 # No token spans the place before a single space that a visible character follows.
 WORD_START = re.compile(r" (?=[^\s]|[\x1c-\x1f])")
 WIDE_SPACE = re.compile(r" (?:\s|\Z)")
-# Words of letters, marks and single line breaks: no token spans the place where one kind follows another.
-# Apostrophes are left out, as "'s" is a token of its own kind.
-PART = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+|\n")
 
 IDS = "part int, block int, before long, doc_ids array<long>, counts array<long>, n_ids long, ids binary"
 
 
-def parts_of(word: str) -> list[str]:
-    """The word cut into letters, marks and single line breaks, or whole if it has anything else."""
-    parts = PART.findall(word)
-    return parts if "\n\n" not in word and sum(map(len, parts)) == len(word) else [word]
+class RememberedWords(dict):
+    """The ids of words that follow a space, as bytes; a word is encoded when it is first looked up.
+
+    Words that differ only in their marks share the work on their letters.
+    """
+
+    def __init__(self, tokenizer: WordTokenizer, older: dict[str, bytes]):
+        super().__init__()
+        self.tokenizer, self.older = tokenizer, older
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            parts = [] if word.isalpha() else parts_of(word)
+            if len(parts) > 1:
+                later = self.tokenizer.words.later
+                found = self[parts[0]] + b"".join([code for part in parts[1:] for code in later(part)])
+            else:
+                found = self.tokenizer.encode_words([word])[0]
+        self[word] = found
+        return found
 
 
 class WordTokenizer:
@@ -58,53 +73,13 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        size = self.tokenizer.get_vocab_size()
-        space = self.tokenizer.encode(" ").tokens[0][:1]
-        self.starts_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith(space) for i in range(size)])
-        self.line_break = self.tokenizer.encode("\n").ids[0]
-        self.cache: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.size = self.tokenizer.get_vocab_size()
+        self.words = WordEncoder(self.tokenizer, [i.to_bytes(4, "little") for i in range(self.size)])
+        self.cache = RememberedWords(self, {})
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word after a space; whole lines of words are encoded at a time."""
-        lines = ["".join([" " + w for w in words[i:i + 64]]) for i in range(0, len(words), 64)]
-        found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.concatenate([np.array(code.ids, "<u4") for code in found])
-        cuts = np.flatnonzero(self.starts_word[ids])
-        if len(cuts) != len(words):  # some word has white space of its own
-            if len(words) == 1:
-                return [ids.tobytes()]
-            half = len(words) // 2
-            return self.encode_words(words[:half]) + self.encode_words(words[half:])
-        data, edges = ids.tobytes(), [*(cuts * 4).tolist(), 4 * len(ids)]
-        return [data[a:b] for a, b in zip(edges, edges[1:], strict=False)]
-
-    def encode_parts(self, parts: list[str]) -> list[bytes]:
-        """The ids of each part that follows no space; the parts are letters or marks."""
-        lines = ["\n".join(parts[i:i + 64]) + "\n" for i in range(0, len(parts), 64)]
-        found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-        ids = np.concatenate([np.array(code.ids, "<u4") for code in found])
-        data, ends = ids.tobytes(), (np.flatnonzero(ids == self.line_break) * 4).tolist()
-        return [data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends, strict=False)]
-
-    def learn(self, words: set[str]) -> None:
-        """Remember the ids of new words; those that differ only in their marks share the work on their letters."""
-        known, older = self.cache, self.older
-        cut = {w: parts for w in words if w not in older and not w.isalpha() and len(parts := parts_of(w)) > 1}
-        new = []
-        for word in words.union([parts[0] for parts in cut.values()]).difference(cut).difference(known):
-            if word in older:
-                known[word] = older[word]
-            else:
-                new.append(word)
-        for at in range(0, len(new), 4096):
-            some = new[at:at + 4096]
-            known.update(zip(some, self.encode_words(some), strict=True))
-        later = list({part for parts in cut.values() for part in parts[1:]} - {"\n"})
-        codes = dict(zip(later, self.encode_parts(later), strict=True)) if later else {}
-        codes["\n"] = np.array([self.line_break], "<u4").tobytes()
-        for word, parts in cut.items():
-            known[word] = b"".join([known[parts[0]], *map(codes.__getitem__, parts[1:])])
+        """The ids of each word after a space."""
+        return [b"".join(self.words.first(word)) for word in words]
 
     def words_of(self, text: str) -> list[str]:
         """Parts that are encoded on their own; a text with the string of an added token is one part."""
@@ -116,17 +91,12 @@ class WordTokenizer:
         """The ids of each text, and the end id, as little-endian 32-bit integers."""
         split = [self.words_of(text or "") for text in texts]
         if len(self.cache) > CACHED_WORDS:
-            self.older, self.cache = self.cache, {}
-        known = self.cache
-        codes = [[*map(known.get, words[1:])] for words in split]
-        gaps = [[i for i, code in enumerate(row) if code is None] for row in codes]
-        self.learn({words[i + 1] for words, gap in zip(split, gaps, strict=True) for i in gap})
-        for words, row, gap in zip(split, codes, gaps, strict=True):
-            for i in gap:
-                row[i] = known[words[i + 1]]
+            self.cache.older = {}
+            self.cache = RememberedWords(self, self.cache)
         heads = self.tokenizer.encode_batch_fast([words[0] for words in split], add_special_tokens=False)
-        end = np.array([END_ID], "<u4").tobytes()
-        return [b"".join([np.array(head.ids, "<u4").tobytes(), *row, end]) for head, row in zip(heads, codes, strict=True)]
+        code, end = self.cache.__getitem__, np.array([END_ID], "<u4").tobytes()
+        return [b"".join([np.array(head.ids, "<u4").tobytes(), *map(code, words[1:]), end])
+                for head, words in zip(heads, split, strict=True)]
 
 
 @cache
@@ -226,7 +196,7 @@ def token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, block, before = word_tokenizer(tokenizer), TaskContext.get().partitionId(), 0, 0
-        kind = id_kind(len(words.starts_word))
+        kind = id_kind(words.size)
         doc_ids: list[int] = []
         codes: list[bytes] = []
 
@@ -267,7 +237,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, limit: int = M
     ``before`` counts the ids of a part before a block.  Null and empty texts have only the end
     id; repeated rows are written each; an empty table gives files without rows.
     """
-    ids, kind = token_ids(docs, tokenizer), id_kind(len(word_tokenizer(tokenizer).starts_word))
+    ids, kind = token_ids(docs, tokenizer), id_kind(word_tokenizer(tokenizer).size)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)

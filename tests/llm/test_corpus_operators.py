@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
+    byte_level,
     decontamination,
     mixing,
     near_duplicates,
@@ -172,6 +173,27 @@ def test_words_that_differ_in_their_marks_share_the_work(monkeypatch):
     assert sorted(encoded) == ['"', "it's", "thing", "thing\n\nthing"]
 
 
+def test_plain_words_need_only_the_merges_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    plain = ["thing", "Été,", "\"(no)\"", "a1b22", "2024-01-31", "one\ntwo.\n", "ñ\nÿ", "...", "<|x|>", "7"]
+    odd = ["it's", "\n", "\nthing", "a\n\nb", "a\tb", "λόγος", "x²", "×", "e\u0301", "'", "日本", "a\u00a0b", "\x1cz"]
+    asked = []
+
+    class Counted:
+        model = whole.model
+
+        def encode(self, text, **options):
+            asked.append(text[1:])
+            return whole.encode(text, **options)
+
+    encoder = byte_level.WordEncoder(Counted(), list(range(whole.get_vocab_size())))
+    for word in [*plain, *odd]:
+        assert encoder.encode(word) == whole.encode(" " + word, add_special_tokens=False).ids, word
+    assert asked == odd
+
+
 def components_of(rows: list[tuple], words: int, percent: int) -> dict[int, int]:
     sets = {}
     for r in rows:
