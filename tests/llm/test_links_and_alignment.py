@@ -110,6 +110,14 @@ def test_fragments_are_associative(tokenizers):
             assert one.whole().times.tolist() == whole.times.tolist()
 
 
+def test_plain_words_are_aligned_without_the_whole_tokenizer(tokenizers, monkeypatch):
+    words = ["thing,", "Été", "(a1)", "<|endoftext|>", "one\ntwo"]
+    want = [i for w in words for i in tokenizers.first.encode(" " + w, add_special_tokens=False).ids]
+    monkeypatch.setattr(tokenizers, "first", None)
+    monkeypatch.setattr(tokenizers.encoder, "tokenizer", None)
+    assert tokenizers.tokens(words)[0].tolist() == want
+
+
 def test_counts_are_not_gathered_in_lists(docs):
     files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in (alignment.FIRST_TOKENIZER, alignment.SECOND_TOKENIZER)]
     assert "collect_list" not in alignment.aligned(docs, *files)._jdf.queryExecution().executedPlan().toString()
